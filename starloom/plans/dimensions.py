@@ -18,7 +18,8 @@ from starloom.functions.cleaning import (MISSING_REVIEW_DATE, OPEN_END_DATE, lab
                                          name_rank_key, run_timestamp, utc_date,
                                          utc_timestamp)
 from starloom.operators.keys import dense_sequence, pick_greatest
-from starloom.plans.staging import stage_product_frame, stage_review_frame
+from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_product_frame,
+                                    stage_review_frame)
 
 CATEGORY_DIM_COLUMNS = ["category_id", "category_nm", "add_td", "modified_td"]
 ASIN_DIM_COLUMNS = ["asin_id", "asin_nm", "brand_nm", "category_id", "add_td", "modified_td"]
@@ -91,14 +92,16 @@ def match_categories(staged_products: DataFrame, category_dim: DataFrame) -> Dat
             .where(F.col("_cat_date") <= F.col("load_date")).drop("_cat_date"))
 
 
-PRODUCT_RANK = [F.col("odsaddtd"), F.col("brand"), F.col("price"), F.col("title")]
+def product_rank() -> list:
+    """Order of staged product rows: latest load, then greatest brand, price, title (NULLs last)."""
+    return [F.col("odsaddtd"), F.col("brand"), F.col("price"), F.col("title")]
 
 
 def load_product_dim_batch(staged_products: DataFrame, category_dim: DataFrame,
                            existing: DataFrame | None = None) -> DataFrame:
     """SCD1 product dimension after a batch: the last matching row of each asin wins."""
     matched = match_categories(staged_products, category_dim)
-    latest = pick_greatest(matched, ["asin"], PRODUCT_RANK, ["title", "brand", "category_id"],
+    latest = pick_greatest(matched, ["asin"], product_rank(), ["title", "brand", "category_id"],
                            [F.min("load_date").alias("first_date"), F.max("load_date").alias("last_date")])
     delta = latest.select(
         F.col("asin").alias("asin_id"), F.col("title").alias("asin_nm"), F.col("brand").alias("brand_nm"),
@@ -215,3 +218,84 @@ def build_date_dim(spark: SparkSession, start: dt.date = CALENDAR_START,
         (F.floor((F.dayofmonth(c) - 1) / 7) + 1).cast("int").alias("cal_week_of_month"),
         F.weekofyear(c).alias("cal_week_of_year"),
     )
+
+
+# -- reference SQL (DuckDB, over the landed feeds) -------------------------------------
+
+CATEGORY_DIM_SQL = f"""
+WITH sp AS ({STAGED_PRODUCTS_SQL}),
+v AS (SELECT CASE WHEN trim(categories) = '' THEN 'UNCATEGORIZED' ELSE categories END AS category_nm,
+             CAST(odsaddtd AS DATE) AS load_date
+      FROM sp WHERE categories IS NOT NULL),
+f AS (SELECT category_nm, min(load_date) AS first_date FROM v GROUP BY category_nm)
+SELECT CAST(row_number() OVER (ORDER BY first_date, category_nm) AS INTEGER) AS category_id,
+       category_nm, first_date + INTERVAL 23 HOUR AS add_td, first_date + INTERVAL 23 HOUR AS modified_td
+FROM f
+"""
+
+ASIN_DIM_SQL = f"""
+WITH sp AS ({STAGED_PRODUCTS_SQL}), cat AS ({CATEGORY_DIM_SQL}),
+m AS (SELECT sp.*, CAST(sp.odsaddtd AS DATE) AS load_date, c.category_id
+      FROM sp JOIN cat c ON sp.categories = c.category_nm
+       AND CAST(c.add_td AS DATE) <= CAST(sp.odsaddtd AS DATE)),
+r AS (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY odsaddtd DESC, brand DESC NULLS LAST,
+                     price DESC NULLS LAST, title DESC NULLS LAST, category_id DESC) AS rn,
+             min(load_date) OVER (PARTITION BY asin) AS fd, max(load_date) OVER (PARTITION BY asin) AS ld
+      FROM m)
+SELECT asin AS asin_id, title AS asin_nm, brand AS brand_nm, category_id,
+       fd + INTERVAL 23 HOUR AS add_td, ld + INTERVAL 23 HOUR AS modified_td
+FROM r WHERE rn = 1
+"""
+
+REVIEWER_DIM_SQL = f"""
+WITH sr AS ({STAGED_REVIEWS_SQL}),
+r AS (SELECT *, CAST(odsaddtd AS DATE) AS load_date FROM sr WHERE reviewerid IS NOT NULL),
+p AS (SELECT *, row_number() OVER (PARTITION BY reviewerid ORDER BY load_date DESC, reviewdate DESC,
+                     reviewername DESC NULLS FIRST) AS rn,
+             min(load_date) OVER (PARTITION BY reviewerid) AS fd,
+             max(load_date) OVER (PARTITION BY reviewerid) AS ld
+      FROM r)
+SELECT reviewerid AS reviewer_id, reviewername AS reviewer_nm,
+       fd + INTERVAL 23 HOUR AS add_td, ld + INTERVAL 23 HOUR AS modified_td
+FROM p WHERE rn = 1
+"""
+
+LATEST_REVIEWER_NAME_SQL = f"""
+WITH sr AS ({STAGED_REVIEWS_SQL}),
+p AS (SELECT *, row_number() OVER (PARTITION BY reviewerid ORDER BY reviewdate DESC,
+                     reviewername DESC NULLS FIRST) AS rn
+      FROM sr WHERE reviewerid IS NOT NULL)
+SELECT reviewerid AS reviewer_id, reviewername AS reviewer_nm, reviewdate AS latest_review_dt
+FROM p WHERE rn = 1
+"""
+
+REVIEWER_CHANGE_SET_SQL = f"""
+WITH sr AS ({STAGED_REVIEWS_SQL}),
+r AS (SELECT *, CAST(odsaddtd AS DATE) AS load_date FROM sr WHERE reviewerid IS NOT NULL),
+p AS (SELECT *, row_number() OVER (PARTITION BY reviewerid ORDER BY load_date DESC, reviewdate DESC,
+                     reviewername DESC NULLS FIRST) AS rn,
+             min(load_date) OVER (PARTITION BY reviewerid) AS fd
+      FROM r WHERE load_date < DATE '2015-01-01'),
+old AS (SELECT reviewerid, reviewername AS old_nm, fd + INTERVAL 23 HOUR AS old_add FROM p WHERE rn = 1),
+pairs AS (SELECT DISTINCT reviewerid, reviewername FROM r WHERE load_date >= DATE '2015-01-01')
+SELECT pairs.reviewerid AS reviewer_id, pairs.reviewername AS reviewer_nm,
+       CASE WHEN old.reviewerid IS NULL THEN TIMESTAMP '2015-01-01 00:00:00' ELSE old.old_add END AS add_td,
+       TIMESTAMP '2015-01-01 00:00:00' AS modified_td,
+       CASE WHEN old.reviewerid IS NULL THEN 'insert' ELSE 'update' END AS change
+FROM pairs LEFT JOIN old ON pairs.reviewerid = old.reviewerid
+WHERE old.reviewerid IS NULL
+   OR (pairs.reviewername IS NOT NULL AND pairs.reviewername IS DISTINCT FROM old.old_nm AND old.old_nm IS NOT NULL)
+"""
+
+NEW_CATEGORY_NAMES_SQL = f"""
+WITH sp AS ({STAGED_PRODUCTS_SQL}),
+v AS (SELECT CASE WHEN trim(categories) = '' THEN 'UNCATEGORIZED' ELSE categories END AS category_nm,
+             CAST(odsaddtd AS DATE) AS load_date
+      FROM sp WHERE categories IS NOT NULL),
+known AS (SELECT DISTINCT category_nm FROM v WHERE load_date < DATE '2010-01-01'),
+cand AS (SELECT DISTINCT category_nm FROM v WHERE load_date = DATE '2010-01-01'
+         AND category_nm NOT IN (SELECT category_nm FROM known))
+SELECT category_nm,
+       CAST((SELECT count(*) FROM known) + row_number() OVER (ORDER BY category_nm) AS INTEGER) AS category_id
+FROM cand
+"""

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import default_zero, run_timestamp, unmatched_flag, utc_date, utc_timestamp
 from starloom.operators.keys import earliest, pick_greatest
-from starloom.plans.dimensions import PRODUCT_RANK, load_category_dim_batch
-from starloom.plans.staging import stage_product_frame, stage_review_frame
+from starloom.plans.dimensions import CATEGORY_DIM_SQL, load_category_dim_batch, product_rank
+from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_product_frame,
+                                    stage_review_frame)
 
 FACT_KEY = ["reviewerid", "asin", "reviewdate"]
 FACT_COLUMNS = ["reviewer_id", "asin_id", "review_dt", "category_id", "review_vl", "price_am",
@@ -39,13 +40,13 @@ def first_delivery_per_key(staged_reviews: DataFrame) -> DataFrame:
 
 def product_versions(staged_products: DataFrame) -> DataFrame:
     """The winning staged row of each (asin, load date)."""
-    return pick_greatest(staged_products, ["asin", "load_date"], PRODUCT_RANK,
+    return pick_greatest(staged_products, ["asin", "load_date"], product_rank(),
                          ["odsaddtd", "brand", "title", "price", "categories"])
 
 
 def latest_product(staged_products: DataFrame) -> DataFrame:
     """The latest staged row of each asin overall (ties: brand, price, title)."""
-    return pick_greatest(staged_products, ["asin"], PRODUCT_RANK, ["price", "categories"])
+    return pick_greatest(staged_products, ["asin"], product_rank(), ["price", "categories"])
 
 
 def product_as_of(pairs: DataFrame, staged_products: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def product_as_of(pairs: DataFrame, staged_products: DataFrame) -> DataFrame:
     versions = product_versions(staged_products).select(
         "asin", F.col("load_date").alias("_v_date"), "odsaddtd", "brand", "title", "price", "categories")
     candidates = pairs.join(versions, "asin").where(F.col("_v_date") <= F.col("run_date"))
-    return pick_greatest(candidates, ["asin", "run_date"], PRODUCT_RANK, ["price", "categories"])
+    return pick_greatest(candidates, ["asin", "run_date"], product_rank(), ["price", "categories"])
 
 
 def category_ids(category_dim: DataFrame) -> DataFrame:
@@ -185,3 +186,91 @@ def fact_load_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     return out.select("run_date", "offered", "quarantined",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                         for c in ["skipped", "repeats", "inserted", "unmatched"]])
+
+
+# -- reference SQL (DuckDB, over the landed feeds) -------------------------------------
+
+_FIRST_DELIVERY_SQL = """
+r AS (SELECT *, CAST(odsaddtd AS DATE) AS load_date FROM sr
+      WHERE reviewerid IS NOT NULL AND asin IS NOT NULL),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reviewerid, asin, reviewdate
+                         ORDER BY odsaddtd, reviewername DESC NULLS LAST, reviewrating DESC NULLS LAST) AS rn
+                     FROM r) WHERE rn = 1)"""
+
+_PRODUCT_ORDER_SQL = ("p.odsaddtd DESC, p.brand DESC NULLS LAST, p.price DESC NULLS LAST, "
+                      "p.title DESC NULLS LAST, p.categories DESC NULLS LAST")
+
+REVIEW_FACT_SQL = f"""
+WITH sr AS ({STAGED_REVIEWS_SQL}), sp AS ({STAGED_PRODUCTS_SQL}), cat AS ({CATEGORY_DIM_SQL}),
+{_FIRST_DELIVERY_SQL},
+look AS (SELECT k.reviewerid, k.asin, k.reviewdate, p.price, p.categories,
+                row_number() OVER (PARTITION BY k.reviewerid, k.asin, k.reviewdate
+                                   ORDER BY {_PRODUCT_ORDER_SQL}) AS rn
+         FROM k JOIN sp p ON p.asin = k.asin AND CAST(p.odsaddtd AS DATE) <= k.load_date)
+SELECT k.reviewerid AS reviewer_id, k.asin AS asin_id, k.reviewdate AS review_dt, c.category_id,
+       CAST(COALESCE(k.reviewrating, 0) AS SMALLINT) AS review_vl,
+       CAST(COALESCE(l.price, 0) AS DECIMAL(9,2)) AS price_am,
+       k.load_date + INTERVAL 23 HOUR AS add_td, k.load_date + INTERVAL 23 HOUR AS modified_td,
+       CASE WHEN l.reviewerid IS NULL THEN 'Y' ELSE 'N' END AS unmatched_in
+FROM k LEFT JOIN (SELECT * FROM look WHERE rn = 1) l
+  ON l.reviewerid = k.reviewerid AND l.asin = k.asin AND l.reviewdate = k.reviewdate
+LEFT JOIN cat c ON c.category_nm = l.categories
+"""
+
+_LATEST_PRODUCT_SQL = f"""
+lp AS (SELECT * FROM (SELECT p.*, row_number() OVER (PARTITION BY p.asin ORDER BY {_PRODUCT_ORDER_SQL}) AS rn
+                      FROM sp p) WHERE rn = 1)"""
+
+INITIAL_FACT_BACKFILL_SQL = f"""
+WITH sr AS ({STAGED_REVIEWS_SQL}), sp AS ({STAGED_PRODUCTS_SQL}), cat AS ({CATEGORY_DIM_SQL}),
+{_FIRST_DELIVERY_SQL}, {_LATEST_PRODUCT_SQL}
+SELECT k.reviewerid AS reviewer_id, k.asin AS asin_id, k.reviewdate AS review_dt, c.category_id,
+       CAST(COALESCE(k.reviewrating, 0) AS SMALLINT) AS review_vl,
+       CAST(COALESCE(lp.price, 0) AS DECIMAL(9,2)) AS price_am,
+       TIMESTAMP '2020-01-01 00:00:00' AS add_td, TIMESTAMP '2020-01-01 00:00:00' AS modified_td,
+       CASE WHEN lp.asin IS NULL THEN 'Y' ELSE 'N' END AS unmatched_in
+FROM k LEFT JOIN lp ON lp.asin = k.asin LEFT JOIN cat c ON c.category_nm = lp.categories
+"""
+
+ENRICHED_REVIEWS_SQL = f"""
+WITH sr AS ({STAGED_REVIEWS_SQL}), sp AS ({STAGED_PRODUCTS_SQL}), cat AS ({CATEGORY_DIM_SQL}),
+{_LATEST_PRODUCT_SQL}
+SELECT sr.reviewerid, sr.asin, sr.reviewdate, sr.reviewrating, lp.price, lp.categories, c.category_id
+FROM sr LEFT JOIN lp ON lp.asin = sr.asin LEFT JOIN cat c ON c.category_nm = lp.categories
+"""
+
+DIRECT_FACT_SQL = f"""
+WITH sr AS ({STAGED_REVIEWS_SQL}), sp AS ({STAGED_PRODUCTS_SQL}), {_LATEST_PRODUCT_SQL}
+SELECT sr.reviewerid AS reviewer_id, sr.asin AS asin_id, sr.reviewdate AS review_dt,
+       sr.reviewrating AS review_vl, lp.price AS price_am,
+       TIMESTAMP '2020-01-01 00:00:00' AS add_td, TIMESTAMP '2020-01-01 00:00:00' AS modified_td
+FROM sr LEFT JOIN lp ON lp.asin = sr.asin
+WHERE sr.reviewdate >= DATE '2011-01-01'
+"""
+
+FACT_PREVIEW_SQL = f"""
+SELECT * FROM ({REVIEW_FACT_SQL}) ORDER BY reviewer_id, asin_id, review_dt LIMIT 20
+"""
+
+FACT_LOAD_AUDIT_SQL = f"""
+WITH sr AS ({STAGED_REVIEWS_SQL}),
+r AS (SELECT *, CAST(odsaddtd AS DATE) AS load_date FROM sr),
+kd AS (SELECT reviewerid, asin, reviewdate, load_date, count(*) AS n FROM r
+       WHERE reviewerid IS NOT NULL AND asin IS NOT NULL GROUP BY ALL),
+kf AS (SELECT *, min(load_date) OVER (PARTITION BY reviewerid, asin, reviewdate) AS fd FROM kd),
+cls AS (SELECT load_date AS run_date,
+               sum(CASE WHEN load_date > fd THEN n ELSE 0 END) AS skipped,
+               sum(CASE WHEN load_date = fd THEN n - 1 ELSE 0 END) AS repeats,
+               sum(CASE WHEN load_date = fd THEN 1 ELSE 0 END) AS inserted
+        FROM kf GROUP BY 1),
+fact AS ({REVIEW_FACT_SQL}),
+um AS (SELECT CAST(add_td AS DATE) AS run_date, count(*) FILTER (WHERE unmatched_in = 'Y') AS unmatched
+       FROM fact GROUP BY 1),
+off AS (SELECT load_date AS run_date, count(*) AS offered,
+               count(*) FILTER (WHERE reviewerid IS NULL OR asin IS NULL) AS quarantined
+        FROM r GROUP BY 1)
+SELECT off.run_date, off.offered, off.quarantined,
+       CAST(COALESCE(cls.skipped, 0) AS BIGINT) AS skipped, CAST(COALESCE(cls.repeats, 0) AS BIGINT) AS repeats,
+       CAST(COALESCE(cls.inserted, 0) AS BIGINT) AS inserted, CAST(COALESCE(um.unmatched, 0) AS BIGINT) AS unmatched
+FROM off LEFT JOIN cls USING (run_date) LEFT JOIN um USING (run_date)
+"""

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.plans.dimensions import (CALENDAR_END, CALENDAR_START, build_date_dim,
-                                       load_category_dim_batch, load_product_dim_batch,
-                                       load_reviewer_dim_batch)
-from starloom.plans.facts import load_review_fact_batch
+from starloom.plans.dimensions import (ASIN_DIM_SQL, CATEGORY_DIM_SQL, REVIEWER_DIM_SQL,
+                                       build_date_dim, load_category_dim_batch,
+                                       load_product_dim_batch, load_reviewer_dim_batch)
+from starloom.plans.facts import REVIEW_FACT_SQL, load_review_fact_batch
 from starloom.plans.staging import stage_product_frame, stage_review_frame
 
 
@@ -141,4 +141,76 @@ def category_product_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
                     F.coalesce("number_of_products", F.lit(0)).cast("long").alias("number_of_products")))
 
 
-CALENDAR_SPAN = (CALENDAR_START, CALENDAR_END)
+
+# -- reference SQL (DuckDB, over the landed feeds) -------------------------------------
+
+REVIEWS_RATINGS_SQL = f"""
+WITH fact AS ({REVIEW_FACT_SQL})
+SELECT CAST(year(review_dt) AS INTEGER) AS review_year, CAST(month(review_dt) AS INTEGER) AS review_month,
+       CAST(weekofyear(review_dt) AS INTEGER) AS review_week, review_dt AS review_date,
+       review_vl AS review_rating, count(*) AS number_of_reviews
+FROM fact WHERE review_dt BETWEEN DATE '1990-01-01' AND DATE '2045-12-31'
+GROUP BY ALL
+"""
+
+RATINGS_BY_CATEGORY_MONTH_SQL = f"""
+WITH fact AS ({REVIEW_FACT_SQL}), cat AS ({CATEGORY_DIM_SQL})
+SELECT cat.category_nm, CAST(year(review_dt) AS INTEGER) AS review_year,
+       CAST(month(review_dt) AS INTEGER) AS review_month, count(*) AS number_of_reviews,
+       count(*) FILTER (WHERE review_vl > 0) AS rated_reviews,
+       avg(review_vl) FILTER (WHERE review_vl > 0) AS avg_rating
+FROM fact JOIN cat ON cat.category_id = fact.category_id
+GROUP BY ALL
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+WITH fact AS ({REVIEW_FACT_SQL}), cat AS ({CATEGORY_DIM_SQL}), dim AS ({ASIN_DIM_SQL}),
+n AS (SELECT asin_id, count(*) AS number_of_reviews FROM fact GROUP BY 1),
+r AS (SELECT dim.category_id, dim.asin_id, dim.asin_nm, n.number_of_reviews,
+             row_number() OVER (PARTITION BY dim.category_id ORDER BY n.number_of_reviews DESC, dim.asin_id) AS rank
+      FROM dim JOIN n ON n.asin_id = dim.asin_id)
+SELECT cat.category_nm, CAST(r.rank AS INTEGER) AS rank, r.asin_id, r.asin_nm, r.number_of_reviews
+FROM r JOIN cat ON cat.category_id = r.category_id WHERE r.rank <= 10
+"""
+
+PRODUCT_RATING_SUMMARY_SQL = f"""
+WITH fact AS ({REVIEW_FACT_SQL}), dim AS ({ASIN_DIM_SQL})
+SELECT fact.asin_id, any_value(dim.asin_nm) AS asin_nm, any_value(dim.brand_nm) AS brand_nm,
+       count(*) AS number_of_reviews, count(*) FILTER (WHERE review_vl > 0) AS rated_reviews,
+       avg(review_vl) FILTER (WHERE review_vl > 0) AS avg_rating,
+       min(review_dt) AS first_review_dt, max(review_dt) AS last_review_dt
+FROM fact LEFT JOIN dim ON dim.asin_id = fact.asin_id
+GROUP BY fact.asin_id
+"""
+
+REVIEWER_ACTIVITY_SUMMARY_SQL = f"""
+WITH fact AS ({REVIEW_FACT_SQL}), dim AS ({REVIEWER_DIM_SQL})
+SELECT fact.reviewer_id, any_value(dim.reviewer_nm) AS reviewer_nm, count(*) AS number_of_reviews,
+       count(DISTINCT fact.asin_id) AS distinct_products,
+       avg(review_vl) FILTER (WHERE review_vl > 0) AS avg_rating,
+       min(review_dt) AS first_review_dt, max(review_dt) AS last_review_dt
+FROM fact LEFT JOIN dim ON dim.reviewer_id = fact.reviewer_id
+GROUP BY fact.reviewer_id
+"""
+
+RATING_DISTRIBUTION_BY_YEAR_SQL = f"""
+WITH fact AS ({REVIEW_FACT_SQL}),
+c AS (SELECT CAST(year(review_dt) AS INTEGER) AS review_year, review_vl AS review_rating,
+             count(*) AS number_of_reviews FROM fact GROUP BY ALL)
+SELECT *, number_of_reviews / sum(number_of_reviews) OVER (PARTITION BY review_year) AS share FROM c
+"""
+
+UNMATCHED_REVIEW_RATE_SQL = f"""
+WITH fact AS ({REVIEW_FACT_SQL})
+SELECT CAST(year(review_dt) AS INTEGER) AS review_year, CAST(month(review_dt) AS INTEGER) AS review_month,
+       count(*) AS number_of_reviews, count(*) FILTER (WHERE unmatched_in = 'Y') AS unmatched_reviews,
+       count(*) FILTER (WHERE unmatched_in = 'Y') / count(*) AS unmatched_share
+FROM fact GROUP BY ALL
+"""
+
+CATEGORY_PRODUCT_COUNTS_SQL = f"""
+WITH cat AS ({CATEGORY_DIM_SQL}), dim AS ({ASIN_DIM_SQL})
+SELECT cat.category_id, cat.category_nm, count(dim.asin_id) AS number_of_products
+FROM cat LEFT JOIN dim ON dim.category_id = cat.category_id
+GROUP BY ALL
+"""
