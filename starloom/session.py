@@ -23,6 +23,10 @@ WAREHOUSE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    # Staging and snapshots are partitioned by load date (one folder per day);
+    # listing a few thousand day folders from the driver is cheaper than a
+    # listing job with one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.enabled": "false",
 }
 
