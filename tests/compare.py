@@ -22,6 +22,8 @@ def duck(feed_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, float):
