@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.cleaning import (MISSING_REVIEW_DATE, OPEN_END_DATE, label_blank,
                                          name_rank_key, run_timestamp, utc_date,
                                          utc_timestamp)
-from starloom.operators.keys import dense_sequence, pick_greatest
+from starloom.operators.keys import broadcast_if_small, dense_sequence, pick_greatest
 from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_product_frame,
                                     stage_review_frame)
 
@@ -113,16 +113,25 @@ def load_product_dim_batch(staged_products: DataFrame, category_dim: DataFrame,
                        ["asin_nm", "brand_nm", "category_id"])
 
 
+# A daily delta touches few keys; up to this many they are broadcast so the
+# (large) existing snapshot is streamed once and never shuffled.
+SMALL_DELTA_KEYS = 2_000_000
+
+
 def _scd1_merge(existing: DataFrame, delta: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """Overwrite matched rows (NULL overwrites too), keep their add_td, insert the rest."""
-    old = existing.select(key, *[F.col(c).alias(f"_old_{c}") for c in values + ["add_td", "modified_td"]])
-    joined = old.join(delta.withColumn("_hit", F.lit(True)), key, "full_outer")
-    hit = F.col("_hit").isNotNull()
-    return joined.select(
-        key,
-        *[F.when(hit, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in values],
-        F.coalesce(F.col("_old_add_td"), F.col("add_td")).alias("add_td"),
-        F.when(hit, F.col("modified_td")).otherwise(F.col("_old_modified_td")).alias("modified_td"))
+    """Overwrite matched rows (NULL overwrites too), keep their add_td, insert the rest.
+
+    Split as untouched rows (existing minus delta keys) plus the delta with the
+    matched rows' ``add_td``. With a small delta, both joins against the
+    snapshot are broadcast joins on the delta's keys after a checked count; a
+    large delta (a backfill) falls back to shuffle joins.
+    """
+    keys = broadcast_if_small(delta.select(key), SMALL_DELTA_KEYS)
+    untouched = existing.join(keys, key, "left_anti")
+    first_seen = existing.join(keys, key, "left_semi").select(key, F.col("add_td").alias("_old_add_td"))
+    updated = delta.join(first_seen, key, "left").select(
+        key, *values, F.coalesce("_old_add_td", "add_td").alias("add_td"), "modified_td")
+    return untouched.select(key, *values, "add_td", "modified_td").unionByName(updated)
 
 
 def load_product_dim(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import default_zero, run_timestamp, unmatched_flag, utc_date, utc_timestamp
-from starloom.operators.keys import earliest, pick_greatest
+from starloom.operators.keys import broadcast_if_small, earliest, pick_greatest
 from starloom.plans.dimensions import CATEGORY_DIM_SQL, load_category_dim_batch, product_rank
 from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_product_frame,
                                     stage_review_frame)
 
 FACT_KEY = ["reviewerid", "asin", "reviewdate"]
+# Batch keys up to this count are broadcast against the fact's keys.
+SMALL_BATCH_KEYS = 5_000_000
 FACT_COLUMNS = ["reviewer_id", "asin_id", "review_dt", "category_id", "review_vl", "price_am",
                 "add_td", "modified_td", "unmatched_in"]
 
@@ -87,13 +89,18 @@ def load_review_fact_batch(staged_reviews: DataFrame, staged_products: DataFrame
     """New fact rows for a batch of staged reviews (one or many load dates).
 
     ``existing_keys`` holds (reviewer_id, asin_id, review_dt) already loaded;
-    those keys are skipped. Only key columns are read from the fact.
+    those keys are skipped. Only key columns are read from the fact, and the
+    fact is semi-joined against the batch's keys: with a daily batch those are
+    broadcast after a checked count, so the growing fact is scanned once and
+    never shuffled; only the few keys it already holds meet the batch again.
     """
     cands = first_delivery_per_key(staged_reviews)
     if existing_keys is not None:
         loaded = existing_keys.select(F.col("reviewer_id").alias("reviewerid"),
                                       F.col("asin_id").alias("asin"), F.col("review_dt").alias("reviewdate"))
-        cands = cands.join(loaded, FACT_KEY, "left_anti")
+        batch_keys = broadcast_if_small(cands.select(*FACT_KEY), SMALL_BATCH_KEYS)
+        already = loaded.join(batch_keys, FACT_KEY, "left_semi")
+        cands = cands.join(already, FACT_KEY, "left_anti")
     return build_facts(cands, staged_products, category_dim)
 
 
