@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import default_zero, run_timestamp, unmatched_flag, utc_date, utc_timestamp
+from starloom.operators.constraints import constraint_violations
 from starloom.operators.keys import broadcast_if_small, earliest, pick_greatest
 from starloom.plans.dimensions import CATEGORY_DIM_SQL, load_category_dim_batch, product_rank
 from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_product_frame,
@@ -160,6 +161,25 @@ def build_fact_direct(spark: SparkSession, feed_dir: str,
                     F.col("price").alias("price_am"), stamp.alias("add_td"), stamp.alias("modified_td")))
 
 
+def fact_constraints(fact: DataFrame) -> DataFrame:
+    """The fact's primary-key, not-null and value rules, counted per rule."""
+    return constraint_violations(
+        fact,
+        [("null_reviewer_id", F.col("reviewer_id").isNull()),
+         ("null_asin_id", F.col("asin_id").isNull()),
+         ("null_review_dt", F.col("review_dt").isNull()),
+         ("reviewer_id_too_long", F.length("reviewer_id") > 30),
+         ("asin_id_too_long", F.length("asin_id") > 15),
+         ("negative_price", F.col("price_am") < 0),
+         ("bad_unmatched_flag", ~F.col("unmatched_in").isin("Y", "N"))],
+        key=[F.col("reviewer_id"), F.col("asin_id"), F.col("review_dt")])
+
+
+def fact_constraint_check(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Data-quality gate on the loaded fact: every rule should report 0."""
+    return fact_constraints(load_review_fact(spark, feed_dir))
+
+
 def preview_review_fact(spark: SparkSession, feed_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` facts in key order (a distributed top-n, not a full sort)."""
     return load_review_fact(spark, feed_dir).orderBy("reviewer_id", "asin_id", "review_dt").limit(n)
@@ -281,3 +301,15 @@ SELECT off.run_date, off.offered, off.quarantined,
        CAST(COALESCE(cls.inserted, 0) AS BIGINT) AS inserted, CAST(COALESCE(um.unmatched, 0) AS BIGINT) AS unmatched
 FROM off LEFT JOIN cls USING (run_date) LEFT JOIN um USING (run_date)
 """
+
+FACT_CONSTRAINTS_SQL = f"""
+WITH fact AS ({REVIEW_FACT_SQL})
+SELECT 'null_reviewer_id' AS rule, count(*) FILTER (WHERE reviewer_id IS NULL) AS violations FROM fact
+UNION ALL SELECT 'null_asin_id', count(*) FILTER (WHERE asin_id IS NULL) FROM fact
+UNION ALL SELECT 'null_review_dt', count(*) FILTER (WHERE review_dt IS NULL) FROM fact
+UNION ALL SELECT 'reviewer_id_too_long', count(*) FILTER (WHERE length(reviewer_id) > 30) FROM fact
+UNION ALL SELECT 'asin_id_too_long', count(*) FILTER (WHERE length(asin_id) > 15) FROM fact
+UNION ALL SELECT 'negative_price', count(*) FILTER (WHERE price_am < 0) FROM fact
+UNION ALL SELECT 'bad_unmatched_flag', count(*) FILTER (WHERE unmatched_in NOT IN ('Y', 'N')) FROM fact
+UNION ALL SELECT 'duplicate_key', CAST(count(*) - count(DISTINCT (reviewer_id, asin_id, review_dt)) AS BIGINT) FROM fact
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import epoch_day, epoch_to_date, utc_date, utc_timestamp
+from starloom.operators.constraints import constraint_violations
 from starloom.plans.dimensions import CATEGORY_DIM_SQL, load_category_dim_batch, match_categories
 from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, classify_reviews,
                                     ingest_reviews, stage_product_frame, stage_review_frame)
@@ -61,22 +62,14 @@ def delivery_batch_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def validate_reviews(feed: DataFrame) -> DataFrame:
     """Violation counts of the warehouse's key, not-null and length rules, one row per rule."""
-    simple = feed.agg(
-        F.count(F.when(F.col("reviewerID").isNull(), 1)).alias("null_reviewer_id"),
-        F.count(F.when(F.col("asin").isNull(), 1)).alias("null_asin"),
-        F.count(F.when(F.length("reviewerID") > 30, 1)).alias("reviewer_id_too_long"),
-        F.count(F.when(F.length("asin") > 15, 1)).alias("asin_too_long"),
-        F.count(F.when(F.length("reviewerName") > 70, 1)).alias("name_too_long"))
-    rules = simple.select(F.expr(
-        "stack(5, 'null_reviewer_id', null_reviewer_id, 'null_asin', null_asin, "
-        "'reviewer_id_too_long', reviewer_id_too_long, 'asin_too_long', asin_too_long, "
-        "'name_too_long', name_too_long) AS (rule, violations)"))
-    keyed = feed.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull())
-    dup = (keyed.groupBy("reviewerID", "asin", epoch_to_date("unixReviewTime").alias("d"))
-           .agg(F.count(F.lit(1)).alias("n"))
-           .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations"))
-           .select(F.lit("duplicate_key").alias("rule"), "violations"))
-    return rules.unionByName(dup).select("rule", F.col("violations").cast("long"))
+    return constraint_violations(
+        feed,
+        [("null_reviewer_id", F.col("reviewerID").isNull()),
+         ("null_asin", F.col("asin").isNull()),
+         ("reviewer_id_too_long", F.length("reviewerID") > 30),
+         ("asin_too_long", F.length("asin") > 15),
+         ("name_too_long", F.length("reviewerName") > 70)],
+        key=[F.col("reviewerID"), F.col("asin"), epoch_to_date("unixReviewTime")])
 
 
 def validate_review_feed(spark: SparkSession, feed_dir: str) -> DataFrame:

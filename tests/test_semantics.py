@@ -1,4 +1,7 @@
-"""Hand-worked cases for the warehouse rules, on small rows built here."""
+"""Hand-worked cases for the warehouse rules, on small rows built here.
+
+Every id, name, price and time below is made up for the tests.
+"""
 
 from __future__ import annotations
 
