@@ -52,8 +52,16 @@ def latest_product(staged_products: DataFrame) -> DataFrame:
     return pick_greatest(staged_products, ["asin"], product_rank(), ["price", "categories"])
 
 
-def product_as_of(pairs: DataFrame, staged_products: DataFrame) -> DataFrame:
-    """For each (asin, run_date) pair, the latest product row staged by that date."""
+def product_as_of(pairs: DataFrame, staged_products: DataFrame, prune: bool = False) -> DataFrame:
+    """For each (asin, run_date) pair, the latest product row staged by that date.
+
+    With ``prune`` (a daily batch), the product history is first cut to the
+    batch's asins with a broadcast semi-join (after a checked count), so only
+    the products the batch reviews are aggregated and shuffled.
+    """
+    if prune:
+        asins = broadcast_if_small(pairs.select("asin").distinct(), SMALL_BATCH_KEYS)
+        staged_products = staged_products.join(asins, "asin", "left_semi")
     versions = product_versions(staged_products).select(
         "asin", F.col("load_date").alias("_v_date"), "odsaddtd", "brand", "title", "price", "categories")
     candidates = pairs.join(versions, "asin").where(F.col("_v_date") <= F.col("run_date"))
@@ -65,14 +73,14 @@ def category_ids(category_dim: DataFrame) -> DataFrame:
 
 
 def build_facts(candidates: DataFrame, staged_products: DataFrame, category_dim: DataFrame,
-                run_date_col: str = "load_date", stamp=None) -> DataFrame:
+                run_date_col: str = "load_date", stamp=None, prune: bool = False) -> DataFrame:
     """Fact rows for candidate keys, enriched as of each key's run date.
 
     ``stamp`` is the add/modified timestamp column (default: the run's 23:00).
     """
     cands = candidates.withColumn("run_date", F.col(run_date_col))
     pairs = cands.select("asin", "run_date").distinct()
-    lookup = (product_as_of(pairs, staged_products)
+    lookup = (product_as_of(pairs, staged_products, prune)
               .join(category_ids(category_dim), "categories", "left")
               .select("asin", "run_date", "price", "category_id", F.lit(True).alias("_found")))
     stamp = run_timestamp("run_date") if stamp is None else stamp
@@ -102,7 +110,7 @@ def load_review_fact_batch(staged_reviews: DataFrame, staged_products: DataFrame
         batch_keys = broadcast_if_small(cands.select(*FACT_KEY), SMALL_BATCH_KEYS)
         already = loaded.join(batch_keys, FACT_KEY, "left_semi")
         cands = cands.join(already, FACT_KEY, "left_anti")
-    return build_facts(cands, staged_products, category_dim)
+    return build_facts(cands, staged_products, category_dim, prune=existing_keys is not None)
 
 
 def load_review_fact(spark: SparkSession, feed_dir: str) -> DataFrame:
