@@ -89,11 +89,12 @@ def export_products_csv(spark: SparkSession, feed_dir: str, target: str | None =
 def compact_reviews(staged_with_date: DataFrame, target: str) -> None:
     """Store staged reviews partitioned by load date, ordered by product within each date.
 
-    Range-partitioning on (load_date, asin) spreads a large day over several
-    tasks, each writing one sorted, non-overlapping slice of the day's asins,
-    instead of sending a whole day to one writer.
+    Range-partitioning on (load_date, asin, reviewerid) spreads a large day
+    over several tasks, each writing one sorted, non-overlapping slice of the
+    day's asins (a hot product's rows split by reviewer), instead of sending a
+    whole day to one writer.
     """
-    (staged_with_date.repartitionByRange("load_date", "asin")
+    (staged_with_date.repartitionByRange("load_date", "asin", "reviewerid")
      .sortWithinPartitions("load_date", "asin", "reviewerid")
      .write.mode("overwrite").partitionBy("load_date").parquet(target))
 

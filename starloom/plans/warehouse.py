@@ -94,19 +94,21 @@ def ingest(spark: SparkSession, feed_dir: str, layout: Layout) -> None:
                              (classify_products(feeds.products), "products", STAGED_PRODUCT_COLUMNS)):
         rows = rows.withColumn("load_date", utc_date("odsaddtd"))
         ok = F.col("reject_rule").isNull()
-        write_by_load_date(rows.where(ok).select(*cols, "load_date"), layout.stage(name))
+        order = ["asin", "reviewerid"] if name == "reviews" else ["asin"]
+        write_by_load_date(rows.where(ok).select(*cols, "load_date"), layout.stage(name), order)
         write_by_load_date(rows.where(~ok).drop(*[c for c in ("reviewrating",) if c in rows.columns]),
-                           layout.stage(f"{name}_rejected"))
+                           layout.stage(f"{name}_rejected"), order)
 
 
-def write_by_load_date(rows: DataFrame, path: str) -> None:
+def write_by_load_date(rows: DataFrame, path: str, order: list[str]) -> None:
     """Write one folder per load date, replacing only the dates present.
 
-    Range-partitioning on (load_date, asin) gives each task a contiguous slice
-    of days, so a day is written as one file (or a few, for a large day split
-    across tasks) instead of one small file per task and day.
+    Range-partitioning on (load_date, *order) gives each task a contiguous
+    slice of days, so a day is written as one file (or a few, for a large day
+    split across tasks) instead of one small file per task and day; the
+    trailing columns let even one hot product's rows of a day be split.
     """
-    (rows.repartitionByRange("load_date", "asin").sortWithinPartitions("load_date", "asin")
+    (rows.repartitionByRange("load_date", *order).sortWithinPartitions("load_date", *order)
      .write.mode("overwrite").partitionBy("load_date").parquet(path))
 
 
