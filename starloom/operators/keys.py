@@ -18,10 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cols(cols) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
-
-
 def pick_greatest(df: DataFrame, keys: Sequence[str], rank: Sequence[Column],
                   carry: Sequence[str], extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """One row per ``keys``: the row whose ``rank`` tuple is greatest.
@@ -75,8 +71,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def max_or_zero(df: DataFrame, col: str, alias: str) -> DataFrame:
-    """One row: the largest value of ``col``, or 0 when ``df`` is empty."""
-    return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("int").alias(alias))

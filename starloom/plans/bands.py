@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.cleaning import OPEN_END_DATE, utc_date
+from starloom.functions.cleaning import OPEN_END_DATE, trim_spaces, utc_date
 from starloom.operators.keys import broadcast_if_small, dense_sequence, pick_greatest
 from starloom.plans.dimensions import (ASIN_DIM_SQL, CATEGORY_DIM_SQL, load_category_dim_batch,
                                        load_product_dim_batch, product_rank)
@@ -24,9 +24,6 @@ from starloom.plans.facts import REVIEW_FACT_SQL, load_review_fact_batch
 from starloom.plans.staging import STAGED_PRODUCTS_SQL, stage_product_frame, stage_review_frame
 from starloom.sources.feeds import Feeds
 
-BAND_DIM_COLUMNS = ["price_bucket_id", "price_bucket_nm", "category_id", "bucket_floor_am",
-                    "bucket_ceiling_am", "effective_start_dt", "effective_end_dt", "active_in",
-                    "add_td", "modified_td"]
 # Band files are a few thousand lines; a band dimension far beyond this bound
 # is joined with a shuffle instead of a broadcast.
 BAND_BROADCAST_ROWS = 1_000_000
@@ -34,7 +31,7 @@ BAND_BROADCAST_ROWS = 1_000_000
 
 def band_file_checks(bands: DataFrame) -> DataFrame:
     """Per band file: line counts by condition and whether it may be loaded."""
-    key = F.struct(F.trim("category").alias("c"), F.trim("band").alias("b"))
+    key = F.struct(trim_spaces("category").alias("c"), trim_spaces("band").alias("b"))
     out = bands.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("start_am") > F.col("end_am"), 1)).alias("inverted"),
@@ -67,11 +64,11 @@ def band_versions(bands: DataFrame, category_dim: DataFrame) -> DataFrame:
              .withColumn("run_date", utc_date("delivered_at")))
     # Category names are matched trimmed and case-sensitive, against the
     # categories staged before the file's date.
-    cats = category_dim.select("category_id", F.trim("category_nm").alias("_cat"),
+    cats = category_dim.select("category_id", trim_spaces("category_nm").alias("_cat"),
                                utc_date("add_td").alias("_cat_date"))
-    mapped = (lines.join(cats, F.trim(lines.category) == cats._cat)
+    mapped = (lines.join(cats, trim_spaces(lines.category) == cats._cat)
               .where(F.col("_cat_date") < F.col("run_date"))
-              .select(F.trim("band").alias("price_bucket_nm"), "category_id",
+              .select(trim_spaces("band").alias("price_bucket_nm"), "category_id",
                       F.col("start_am").alias("bucket_floor_am"), F.col("end_am").alias("bucket_ceiling_am"),
                       "run_date", F.col("delivered_at").alias("run_ts")))
     key = ["price_bucket_nm", "category_id"]
