@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starloom.functions.cleaning import default_zero, run_timestamp, unmatched_flag, utc_date, utc_timestamp
 from starloom.operators.constraints import constraint_violations
 from starloom.operators.keys import broadcast_if_small, earliest, pick_greatest
+from starloom.operators.skew import join_splitting_hot_keys
 from starloom.plans.dimensions import CATEGORY_DIM_SQL, load_category_dim_batch, product_rank
 from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_product_frame,
                                     stage_review_frame)
@@ -134,7 +135,7 @@ def initial_fact_backfill(spark: SparkSession, feed_dir: str,
     lookup = (latest_product(products).join(category_ids(cats), "categories", "left")
               .select("asin", "price", "category_id", F.lit(True).alias("_found")))
     stamp = utc_timestamp(run_ts)
-    return (cands.join(lookup, "asin", "left")
+    return (join_splitting_hot_keys(cands, lookup, "asin")
             .select(F.col("reviewerid").alias("reviewer_id"), F.col("asin").alias("asin_id"),
                     F.col("reviewdate").alias("review_dt"), "category_id",
                     default_zero("reviewrating", "smallint").alias("review_vl"),
@@ -144,13 +145,17 @@ def initial_fact_backfill(spark: SparkSession, feed_dir: str,
 
 
 def enrich_reviews_with_products(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Every staged review with its product's latest price, category and category id."""
+    """Every staged review with its product's latest price, category and category id.
+
+    Reviews of hot products are joined by broadcast, the rest by a shuffle
+    join, so the hottest product never lands in one task.
+    """
     reviews = stage_review_frame(spark, feed_dir)
     products = stage_product_frame(spark, feed_dir)
     lookup = (latest_product(products).join(category_ids(load_category_dim_batch(products)),
                                             "categories", "left")
               .select("asin", "price", "categories", "category_id"))
-    return (reviews.join(lookup, "asin", "left")
+    return (join_splitting_hot_keys(reviews, lookup, "asin")
             .select("reviewerid", "asin", "reviewdate", "reviewrating", "price", "categories", "category_id"))
 
 
@@ -163,7 +168,7 @@ def build_fact_direct(spark: SparkSession, feed_dir: str,
     reviews = stage_review_frame(spark, feed_dir).where(F.col("reviewdate") >= F.lit(dt.date(2011, 1, 1)))
     products = stage_product_frame(spark, feed_dir)
     stamp = utc_timestamp(run_ts)
-    return (reviews.join(latest_product(products).select("asin", "price"), "asin", "left")
+    return (join_splitting_hot_keys(reviews, latest_product(products).select("asin", "price"), "asin")
             .select(F.col("reviewerid").alias("reviewer_id"), F.col("asin").alias("asin_id"),
                     F.col("reviewdate").alias("review_dt"), F.col("reviewrating").alias("review_vl"),
                     F.col("price").alias("price_am"), stamp.alias("add_td"), stamp.alias("modified_td")))
