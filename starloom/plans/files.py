@@ -92,9 +92,11 @@ def compact_reviews(staged_with_date: DataFrame, target: str) -> None:
     Range-partitioning on (load_date, asin, reviewerid) spreads a large day
     over several tasks, each writing one sorted, non-overlapping slice of the
     day's asins (a hot product's rows split by reviewer), instead of sending a
-    whole day to one writer.
+    whole day to one writer. The explicit partition count keeps adaptive
+    coalescing from folding the writers into one.
     """
-    (staged_with_date.repartitionByRange("load_date", "asin", "reviewerid")
+    n = int(staged_with_date.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (staged_with_date.repartitionByRange(n, "load_date", "asin", "reviewerid")
      .sortWithinPartitions("load_date", "asin", "reviewerid")
      .write.mode("overwrite").partitionBy("load_date").parquet(target))
 

@@ -106,9 +106,13 @@ def write_by_load_date(rows: DataFrame, path: str, order: list[str]) -> None:
     Range-partitioning on (load_date, *order) gives each task a contiguous
     slice of days, so a day is written as one file (or a few, for a large day
     split across tasks) instead of one small file per task and day; the
-    trailing columns let even one hot product's rows of a day be split.
+    trailing columns let even one hot product's rows of a day be split. The
+    partition count is the session's shuffle partition count, stated
+    explicitly so that adaptive coalescing cannot fold a small delivery into
+    a single writer.
     """
-    (rows.repartitionByRange("load_date", *order).sortWithinPartitions("load_date", *order)
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(n, "load_date", *order).sortWithinPartitions("load_date", *order)
      .write.mode("overwrite").partitionBy("load_date").parquet(path))
 
 
