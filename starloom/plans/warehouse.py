@@ -62,6 +62,9 @@ class Layout:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        # One file index per staged table and ingest: listing thousands of
+        # load-date folders once, not once per read.
+        self.staged_frames: dict[str, DataFrame] = {}
 
     def stage(self, name: str) -> str:
         return f"{self.root}/stage/{name}"
@@ -89,6 +92,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def ingest(spark: SparkSession, feed_dir: str, layout: Layout) -> None:
     """Stage both feeds. Load-date partitions are overwritten, so a rerun replaces, never doubles."""
+    layout.staged_frames.clear()
     feeds = Feeds(spark, feed_dir)
     for rows, name, cols in ((classify_reviews(feeds.reviews), "reviews", STAGED_REVIEW_COLUMNS),
                              (classify_products(feeds.products), "products", STAGED_PRODUCT_COLUMNS)):
@@ -117,7 +121,9 @@ def write_by_load_date(rows: DataFrame, path: str, order: list[str]) -> None:
 
 
 def staged(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    return spark.read.parquet(layout.stage(name))
+    if name not in layout.staged_frames:
+        layout.staged_frames[name] = spark.read.parquet(layout.stage(name))
+    return layout.staged_frames[name]
 
 
 # -- control table -----------------------------------------------------------------
@@ -282,7 +288,7 @@ class Stop(Exception):
 
 
 def restart_fact_load_after_stop(spark: SparkSession, feed_dir: str, root: str | None = None,
-                                 cutoffs: tuple[dt.date, ...] = (dt.date(2013, 12, 31), dt.date(2016, 12, 31)),
+                                 cutoffs: tuple[dt.date, ...] = (dt.date(2014, 12, 31),),
                                  stops: tuple[str, ...] = ("before_commit", "before_write", "after_commit"),
                                  ) -> DataFrame:
     """Load the fact in several runs, stopping each run once at a different point, then resuming.
@@ -333,8 +339,8 @@ def refresh_report_with_run(spark: SparkSession, layout: Layout, run_id: str) ->
 
 
 def refresh_reviews_ratings_incremental(spark: SparkSession, feed_dir: str, root: str | None = None,
-                                        cutoffs: tuple[dt.date, ...] = (dt.date(2012, 12, 31), dt.date(2015, 12, 31),
-                                                                        dt.date(2017, 12, 31))) -> DataFrame:
+                                        cutoffs: tuple[dt.date, ...] = (dt.date(2013, 12, 31),
+                                                                        dt.date(2016, 12, 31))) -> DataFrame:
     """Keep the flagship report current by folding in each fact run's new facts only."""
     apply_runtime_conf(spark)
     layout = Layout(root or scratch_dir(spark, "refresh"))
