@@ -27,12 +27,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_reviewers_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct reviewers per review month, estimated with a HyperLogLog++ sketch per month."""
     fact = Warehouse(spark, feed_dir).fact
     return (fact.groupBy(F.year("review_dt").alias("review_year"), F.month("review_dt").alias("review_month"))
             .agg(F.approx_count_distinct("reviewer_id", DISTINCT_RSD).cast("double").alias("approx_reviewers")))
 
 
 def approx_products_per_category_band(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Products per category and active band, with the per-category distinct count estimated by a sketch."""
     bands, cats, products = _band_dim(spark, feed_dir)
     asin_dim = load_product_dim_batch(products, cats)
     per_cat = asin_dim.groupBy("category_id").agg(
@@ -45,6 +47,7 @@ def approx_products_per_category_band(spark: SparkSession, feed_dir: str) -> Dat
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Price quartiles and 90th percentile per category from each product's latest staged price."""
     products = stage_product_frame(spark, feed_dir)
     latest = (pick_greatest(products, ["asin"], product_rank(), ["price", "categories"])
               .where(F.col("price").isNotNull() & F.col("categories").isNotNull() & (F.trim("categories") != "")))

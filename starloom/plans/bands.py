@@ -54,6 +54,7 @@ def drop_inverted(bands: DataFrame) -> DataFrame:
 
 
 def valid_band_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Band lines whose floor is not above their ceiling; repeats and NULL bounds stay."""
     return drop_inverted(Feeds(spark, feed_dir).bands)
 
 
@@ -98,14 +99,17 @@ def _band_dim(spark: SparkSession, feed_dir: str):
 
 
 def load_price_band_dim(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The versioned band dimension after every accepted band file, in landing order."""
     return _band_dim(spark, feed_dir)[0]
 
 
 def active_bands(band_dim: DataFrame) -> DataFrame:
+    """The current version of every band key."""
     return band_dim.where(F.col("active_in") == "Y")
 
 
 def active_price_bands(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The current version of every band ever loaded (keys missing from later files stay active)."""
     return active_bands(load_price_band_dim(spark, feed_dir))
 
 
@@ -150,6 +154,7 @@ def category_bands(category_dim: DataFrame, band_dim: DataFrame, asin_dim: DataF
 
 
 def report_category_bands(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Products per category and active band, as the warehouse defines it (prices play no part)."""
     bands, cats, products = _band_dim(spark, feed_dir)
     return category_bands(cats, bands, load_product_dim_batch(products, cats))
 
@@ -206,6 +211,7 @@ def derive_bands(latest_products: DataFrame, n: int = 5) -> DataFrame:
 
 
 def derive_price_bands(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Five equal-width bands per category from the spread of the latest staged prices."""
     products = stage_product_frame(spark, feed_dir)
     latest = (pick_greatest(products, ["asin"], product_rank(), ["price", "categories"])
               .where(F.col("price").isNotNull() & F.col("categories").isNotNull()

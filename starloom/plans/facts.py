@@ -70,6 +70,7 @@ def product_as_of(pairs: DataFrame, staged_products: DataFrame, prune: bool = Fa
 
 
 def category_ids(category_dim: DataFrame) -> DataFrame:
+    """Category name to id, named to join on a staged product's category."""
     return category_dim.select(F.col("category_nm").alias("categories"), "category_id")
 
 

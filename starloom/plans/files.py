@@ -59,6 +59,7 @@ def archive_reviews(staged: DataFrame, target: str, cutoff: dt.datetime = ARCHIV
 
 def archive_stage_rows(spark: SparkSession, feed_dir: str, cutoff: dt.datetime = ARCHIVE_CUTOFF,
                        target: str | None = None) -> DataFrame:
+    """Back up staged reviews loaded up to ``cutoff`` and return the backup's rows."""
     target = target or f"{scratch_dir(spark, 'backup')}/reviews_bkp"
     archive_reviews(ingest_reviews(spark, feed_dir), target, cutoff)
     return spark.read.parquet(target)
@@ -77,10 +78,12 @@ def write_csv_export(rows: DataFrame, target: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, target: str) -> DataFrame:
+    """Read an export back with its schema, telling NULL apart from the empty string."""
     return spark.read.schema(EXPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(target)
 
 
 def export_products_csv(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
+    """Export products as headerless CSV into a new folder and return the rows written."""
     target = target or f"{scratch_dir(spark, 'export')}/products_csv"
     write_csv_export(export_rows(Feeds(spark, feed_dir).products), target)
     return read_csv_export(spark, target)
@@ -110,6 +113,7 @@ def analyze_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def compact_stage_by_load_date(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite staged reviews partitioned by load date and ordered by product, with statistics."""
     apply_runtime_conf(spark)
     target = target or f"{scratch_dir(spark, 'compact')}/stage_reviews"
     compact_reviews(stage_review_frame(spark, feed_dir), target)

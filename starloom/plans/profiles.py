@@ -21,6 +21,7 @@ from starloom.sources.feeds import Feeds
 
 
 def reviews_since(staged: DataFrame, start: dt.date = dt.date(2011, 1, 1)) -> DataFrame:
+    """Staged reviews dated on or after ``start``."""
     return staged.where(F.col("reviewdate") >= F.lit(start))
 
 
@@ -38,6 +39,7 @@ def rows_after_mark(staged: DataFrame, mark: dt.datetime | None) -> DataFrame:
 
 def review_delta_after_mark(spark: SparkSession, feed_dir: str,
                             mark: dt.datetime | None = dt.datetime(2016, 1, 1, 2, 0, 0)) -> DataFrame:
+    """Staged reviews loaded strictly after ``mark`` (every row when the mark is None)."""
     return rows_after_mark(ingest_reviews(spark, feed_dir), mark)
 
 
@@ -73,6 +75,7 @@ def validate_reviews(feed: DataFrame) -> DataFrame:
 
 
 def validate_review_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Key, not-null and length rule violations of the review feed, one row per rule."""
     return validate_reviews(Feeds(spark, feed_dir).reviews)
 
 
@@ -175,6 +178,7 @@ def load_marks(staged_reviews: DataFrame, staged_products: DataFrame) -> DataFra
 
 
 def advance_load_marks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The load mark of each core target after every run: the latest staged load time it consumed."""
     return load_marks(ingest_reviews(spark, feed_dir), stage_product_frame(spark, feed_dir))
 
 

@@ -37,6 +37,7 @@ def upsert_reviews(staged_reviews: DataFrame) -> DataFrame:
 
 
 def upsert_stage_reviews(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Keyed staged reviews after merging every delivery date in order."""
     return upsert_reviews(stage_review_frame(spark, feed_dir))
 
 
@@ -51,6 +52,7 @@ def upsert_products(staged_products: DataFrame) -> DataFrame:
 
 
 def upsert_stage_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Keyed staged products after merging every delivery date in order."""
     return upsert_products(stage_product_frame(spark, feed_dir))
 
 
@@ -70,6 +72,7 @@ def promote_work_rows(staged_reviews: DataFrame) -> DataFrame:
 
 
 def promote_work_reviews(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every row promoted from the daily work tables into staging."""
     return promote_work_rows(stage_review_frame(spark, feed_dir))
 
 

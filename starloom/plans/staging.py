@@ -94,6 +94,7 @@ def staged_products(feed: DataFrame) -> DataFrame:
 
 
 def rejected_products(feed: DataFrame) -> DataFrame:
+    """Product rows kept out of staging, with their raw values and the rule they broke."""
     return (classify_products(feed).where(F.col("reject_rule").isNotNull())
             .select("asin", "raw_brand", "price", "title", "categories", "source_file",
                     "odsaddtd", "reject_rule"))
@@ -117,10 +118,12 @@ def ingest_products(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def stage_review_frame(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Staged reviews with their load date."""
     return with_load_date(ingest_reviews(spark, feed_dir))
 
 
 def stage_product_frame(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Staged products with their load date."""
     return with_load_date(ingest_products(spark, feed_dir))
 
 

@@ -121,6 +121,7 @@ def write_by_load_date(rows: DataFrame, path: str, order: list[str]) -> None:
 
 
 def staged(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """A staged table, listed once per ingest."""
     if name not in layout.staged_frames:
         layout.staged_frames[name] = spark.read.parquet(layout.stage(name))
     return layout.staged_frames[name]
@@ -129,6 +130,7 @@ def staged(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
 # -- control table -----------------------------------------------------------------
 
 def control_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Every committed run of every target (empty before the first)."""
     if not _exists(spark, layout.control):
         return spark.createDataFrame([], CONTROL_SCHEMA)
     return spark.read.schema(CONTROL_SCHEMA).parquet(layout.control)
@@ -140,21 +142,25 @@ def mark_of(spark: SparkSession, layout: Layout, table: str):
 
 
 def committed_runs(spark: SparkSession, layout: Layout, table: str) -> list[str]:
+    """Run ids committed for a target, oldest first."""
     rows = control_rows(spark, layout).where(F.col("table_nm") == table).select("run_id").distinct().collect()
     return sorted(r.run_id for r in rows)
 
 
 def commit(spark: SparkSession, layout: Layout, table: str, run_id: str, mark) -> None:
+    """Append a target's control row: the run becomes visible and its mark takes effect."""
     row = spark.createDataFrame([("CORE_DB", table, run_id, mark)], CONTROL_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(layout.control)
 
 
 def current_snapshot(spark: SparkSession, layout: Layout, table: str) -> DataFrame | None:
+    """The latest committed snapshot of a dimension or report, or None."""
     runs = committed_runs(spark, layout, table)
     return spark.read.parquet(f"{layout.core(table.lower())}/run_id={runs[-1]}") if runs else None
 
 
 def committed_fact(spark: SparkSession, layout: Layout) -> DataFrame | None:
+    """Every committed fact run, or None before the first."""
     runs = committed_runs(spark, layout, "PRODUCT_REVIEWS")
     if not runs:
         return None
@@ -234,6 +240,7 @@ def load_bands(spark: SparkSession, feed_dir: str, layout: Layout) -> None:
 
 
 def build_reports(spark: SparkSession, layout: Layout) -> None:
+    """Write the calendar once and both reports over the committed tables."""
     if not _exists(spark, layout.core("date_dim")):
         build_date_dim(spark).write.mode("overwrite").parquet(layout.core("date_dim"))
     calendar = spark.read.parquet(layout.core("date_dim"))
