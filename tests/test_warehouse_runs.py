@@ -67,3 +67,14 @@ def test_fact_survives_stops_at_every_point(spark, sf001, workdir):
 def test_incremental_report_equals_full_report(spark, sf001, workdir):
     report = warehouse.refresh_reviews_ratings_incremental(spark, sf001, root=workdir)
     assert_same(report, sf001, reports.REVIEWS_RATINGS_SQL)
+
+
+def test_reapplying_a_refresh_changes_nothing(spark, sf0001, workdir):
+    report = warehouse.refresh_reviews_ratings_incremental(spark, sf0001, root=workdir)
+    before = rows_of(report.collect())
+    layout = warehouse.Layout(workdir)
+    last_run = warehouse.committed_runs(spark, layout, "PRODUCT_REVIEWS")[-1]
+    warehouse.refresh_report_with_run(spark, layout, last_run)
+    after = warehouse.current_snapshot(spark, layout, "REVIEWS_RATINGS").select(*report.columns)
+    assert rows_of(after.collect()) == before
+    assert_same(report, sf0001, reports.REVIEWS_RATINGS_SQL)
