@@ -39,3 +39,9 @@ def test_band_versions_are_broadcast_after_a_size_check(spark, sf0001):
 def test_no_python_udf_in_plans(spark, sf0001, query):
     plan = plan_of(query(spark, sf0001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_top_k_per_category_is_limited_before_the_shuffle(spark, sf0001):
+    plan = plan_of(reports.top_products_per_category(spark, sf0001))
+    # A partial per-task limit runs before the exchange, a final one after it.
+    assert plan.count("WindowGroupLimit") == 2
