@@ -96,7 +96,8 @@ def build_facts(candidates: DataFrame, staged_products: DataFrame, category_dim:
 
 
 def load_review_fact_batch(staged_reviews: DataFrame, staged_products: DataFrame,
-                           category_dim: DataFrame, existing_keys: DataFrame | None = None) -> DataFrame:
+                           category_dim: DataFrame, existing_keys: DataFrame | None = None,
+                           work_dir: str | None = None) -> DataFrame:
     """New fact rows for a batch of staged reviews (one or many load dates).
 
     ``existing_keys`` holds (reviewer_id, asin_id, review_dt) already loaded;
@@ -104,8 +105,14 @@ def load_review_fact_batch(staged_reviews: DataFrame, staged_products: DataFrame
     fact is semi-joined against the batch's keys: with a daily batch those are
     broadcast after a checked count, so the growing fact is scanned once and
     never shuffled; only the few keys it already holds meet the batch again.
+    With ``work_dir`` (a folder on shared storage) the batch's candidate rows
+    are written once and read back, so the size checks and the load reuse
+    them instead of recomputing them, and a retry starts from them.
     """
     cands = first_delivery_per_key(staged_reviews)
+    if work_dir is not None:
+        cands.write.mode("overwrite").parquet(work_dir)
+        cands = staged_reviews.sparkSession.read.parquet(work_dir)
     if existing_keys is not None:
         loaded = existing_keys.select(F.col("reviewer_id").alias("reviewerid"),
                                       F.col("asin_id").alias("asin"), F.col("review_dt").alias("reviewdate"))

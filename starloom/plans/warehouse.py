@@ -207,7 +207,8 @@ def run_core_target(spark: SparkSession, layout: Layout, table: str, until: dt.d
         fact = committed_fact(spark, layout)
         keys = None if fact is None else fact.select("reviewer_id", "asin_id", "review_dt")
         out = load_review_fact_batch(delta, staged(spark, layout, "products"),
-                                     current_snapshot(spark, layout, "CATEGORY_DIM"), keys)
+                                     current_snapshot(spark, layout, "CATEGORY_DIM"), keys,
+                                     work_dir=f"{layout.core('product_reviews_candidates')}/run_id={run_id}")
     stop("before_write", table)
     out.write.mode("overwrite").parquet(f"{layout.core(table.lower())}/run_id={run_id}")
     stop("before_commit", table)
