@@ -78,3 +78,8 @@ def test_reapplying_a_refresh_changes_nothing(spark, sf0001, workdir):
     after = warehouse.current_snapshot(spark, layout, "REVIEWS_RATINGS").select(*report.columns)
     assert rows_of(after.collect()) == before
     assert_same(report, sf0001, reports.REVIEWS_RATINGS_SQL)
+
+
+def test_replay_on_odd_rows_where_every_band_file_is_rejected(spark, odd_dir, workdir):
+    counts = warehouse.warehouse_replay_counts(spark, odd_dir, root=workdir)
+    assert_same(counts, odd_dir, warehouse.TABLE_COUNTS_SQL)
