@@ -124,7 +124,7 @@ def adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def neighbours(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) next to each other in some tree, with the number of trees that say so."""
+    """Pairs (a, b) of texts that are next to each other in some tree and share its prefix."""
     kind = "a long, b long, tree int, place binary"
     # The range partitioning itself splits a dense region by its deeper hashes.
     found = stored(planted(nodes).repartitionByRange("tree", "place", "node")
@@ -133,12 +133,11 @@ def neighbours(nodes: DataFrame) -> DataFrame:
     ends = (found.where("b is null").select("tree", "place", F.col("a").alias("node")).coalesce(1)
             .sortWithinPartitions("tree", "place", "node").mapInArrow(adjacent, kind))
     return (found.unionByName(ends).where("b is not null and a <> b")
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count("*").alias("trees")))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def chosen(near: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each text, the neighbour most like it and two more, which together connect a dense group."""
+def similar(near: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those neighbours whose whole signatures agree enough, with the share that agrees."""
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), ">u2").reshape(-1, HASHES) for i in (2, 3))
@@ -147,8 +146,12 @@ def chosen(near: DataFrame, nodes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [c.filter(mask) for c in (batch.column(0), batch.column(1), pa.array(share))], ["a", "b", "share"])
 
-    alike = stored(near.select("a", "b").join(nodes.toDF("a", "x"), "a").join(nodes.toDF("b", "y"), "b")
-                   .select("a", "b", "x", "y").mapInArrow(agree, "a long, b long, share double"), "alike")
+    return (near.join(nodes.toDF("a", "x"), "a").join(nodes.toDF("b", "y"), "b")
+            .select("a", "b", "x", "y").mapInArrow(agree, "a long, b long, share double"))
+
+
+def chosen(alike: DataFrame) -> DataFrame:
+    """For each text, the neighbour most like it and two more, which together connect a dense group."""
     both = alike.unionByName(alike.select(F.col("b").alias("a"), F.col("a").alias("b"), "share"))
     mixed = F.xxhash64(F.least("a", "b"), F.greatest("a", "b"))
     return (both.groupBy("a").agg(F.max_by("b", "share").alias("like"), F.min_by("b", mixed).alias("low"),
@@ -217,15 +220,18 @@ def compare_block(table: pa.Table, percent: int | None = None) -> pa.Table:
                     | {c: pa.array([table[c][0].as_py()] * count, table[c].type) for c in BLOCK_KEY})
 
 
-def separated_links(nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between texts that share a prefix but lie in different groups."""
+def separated_links(alike: DataFrame, nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between texts that share a prefix but lie in different groups.
+
+    Two texts alone under a prefix are neighbours there, and so already in alike.
+    """
     member = (planted(nodes.join(groups, "node"))
               .select("node", "tree", F.substring("place", 1, PREFIX_BYTES).alias("prefix")).join(groups, "node"))
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
     mixed = (member.groupBy("tree", "prefix", "component").agg(F.count("*").alias("n"))
              .groupBy("tree", "prefix").agg(F.count("*").alias("groups"), F.sum("n").alias("n"),
                                             F.max("n").alias("most"), F.max_by("component", "n").alias("main"))
-             .where("groups > 1").select("tree", "prefix", "main", blocks(F.col("n")).alias("rows"),
+             .where("groups > 1 and n > 2").select("tree", "prefix", "main", blocks(F.col("n")).alias("rows"),
                                          blocks(F.col("n") - F.col("most")).alias("askers")))
     held = stored(member.join(mixed, ["tree", "prefix"]), "mixed")
     part = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
@@ -243,7 +249,9 @@ def separated_links(nodes: DataFrame, groups: DataFrame, sets: DataFrame, percen
                           .select(*blocked.columns)))
     exact = dense.join(nodes, "node").join(sets, "node").groupBy(*BLOCK_KEY).applyInArrow(
         lambda table: compare_block(table, percent), kind)
-    pairs = found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    apart = (alike.join(groups.toDF("a", "a_group"), "a").join(groups.toDF("b", "b_group"), "b")
+             .where("a_group <> b_group").select("a", "b"))
+    pairs = apart.unionByName(found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     return confirmed(pairs.distinct(), sets, percent).unionByName(exact.select("a", "b"))
 
 
@@ -270,11 +278,12 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     sets = stored(map_texts(docs.join(active, docs.doc_id == active.node, "left_semi")
                             .groupBy(F.col("doc_id").alias("node")).agg(F.max(utf8()).alias("text")),
                             make, "hashes binary"), "sets")
-    first = components(confirmed(chosen(near, nodes), sets, percent))
+    alike = stored(similar(near, nodes), "alike")
+    first = components(confirmed(chosen(alike), sets, percent))
     alone = active.join(first, "node", "left_anti").select("node", F.col("node").alias("component"))
     groups = stored(first.unionByName(alone), "groups")
 
-    links = separated_links(nodes, groups, sets, percent)
+    links = separated_links(alike, nodes, groups, sets, percent)
     label = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
     merged = components(links.join(label("a"), "a").join(label("b"), "b")
                         .select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
