@@ -31,7 +31,7 @@ WORD_END = "</w>"
 # Latin letters, then at most one run of punctuation: one or two word-end tokens, whatever their case.
 PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,;:!?]*)")
 # Pieces of one class that are numbered together in one task.
-RANKED_TOGETHER = 50_000
+RANKED_TOGETHER = 5_000
 # The linear program ends once no pattern can improve it by more than this share.
 GAP = 0.002
 
