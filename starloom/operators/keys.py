@@ -7,7 +7,6 @@
 * ``dense_sequence`` - gap-free surrogate ids in a global order without a
   single-partition window over the rows: only the per-group counts (one row
   per load date or file) are ordered globally.
-* ``broadcast_if_small`` - broadcast a side only after checking its row count.
 """
 
 from __future__ import annotations
@@ -60,14 +59,3 @@ def dense_sequence(df: DataFrame, group_col: str, order: Sequence[Column],
     return (numbered.join(before, group_col)
             .withColumn(id_col, (base + F.col("_before") + F.col("_rn")).cast("int"))
             .drop("_before", "_rn"))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when ``df`` provably has at most ``max_rows`` rows.
-
-    Meant for sides that are already materialised or cheap to count. Beyond
-    the bound the frame is returned unchanged and the planner (with AQE's
-    runtime sizes) picks a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

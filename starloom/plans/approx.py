@@ -18,10 +18,9 @@ from starloom.plans.facts import REVIEW_FACT_SQL
 from starloom.plans.reports import Warehouse
 from starloom.plans.staging import stage_product_frame
 
-# Relative standard deviation of the distinct-count sketch. At 1% the
-# estimates stay well inside a 5% bound; small groups are counted exactly by
-# the sketch's sparse mode.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch, as a power of two. Its estimates have a standard error of about
+# 0.8%, and it counts small groups exactly, so every row stays well inside a 5% bound.
+SKETCH_SIZE = 14
 # Quantile sketch accuracy: rank error about 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -30,7 +29,7 @@ def approx_distinct_reviewers_by_month(spark: SparkSession, feed_dir: str) -> Da
     """Distinct reviewers per review month, estimated with a HyperLogLog++ sketch per month."""
     fact = Warehouse(spark, feed_dir).fact
     return (fact.groupBy(F.year("review_dt").alias("review_year"), F.month("review_dt").alias("review_month"))
-            .agg(F.approx_count_distinct("reviewer_id", DISTINCT_RSD).cast("double").alias("approx_reviewers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_id", SKETCH_SIZE)).cast("double").alias("approx_reviewers")))
 
 
 def approx_products_per_category_band(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def approx_products_per_category_band(spark: SparkSession, feed_dir: str) -> Dat
     bands, cats, products = _band_dim(spark, feed_dir)
     asin_dim = load_product_dim_batch(products, cats)
     per_cat = asin_dim.groupBy("category_id").agg(
-        F.approx_count_distinct("asin_id", DISTINCT_RSD).cast("double").alias("approx_products"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("asin_id", SKETCH_SIZE)).cast("double").alias("approx_products"))
     return (active_bands(bands).select("category_id", "price_bucket_nm")
             .join(cats.select("category_id", "category_nm"), "category_id")
             .join(per_cat, "category_id")

@@ -17,17 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import OPEN_END_DATE, trim_spaces, utc_date
-from starloom.operators.keys import broadcast_if_small, dense_sequence, pick_greatest
+from starloom.operators.keys import dense_sequence, pick_greatest
 from starloom.plans.dimensions import (ASIN_DIM_SQL, CATEGORY_DIM_SQL, load_category_dim_batch,
                                        load_product_dim_batch, product_rank)
 from starloom.plans.facts import REVIEW_FACT_SQL, load_review_fact_batch
 from starloom.plans.staging import STAGED_PRODUCTS_SQL, stage_product_frame, stage_review_frame
 from starloom.sources.feeds import Feeds
 
-# Band files are a few thousand lines; a band dimension far beyond this bound
-# is joined with a shuffle instead of a broadcast.
-BAND_BROADCAST_ROWS = 1_000_000
-
 
 def band_file_checks(bands: DataFrame) -> DataFrame:
     """Per band file: line counts by condition and whether it may be loaded."""
@@ -166,7 +162,7 @@ def report_category_bands_by_price(spark: SparkSession, feed_dir: str) -> DataFr
     price = pick_greatest(products, ["asin"], product_rank(), ["price"]).select(
         F.col("asin").alias("asin_id"), "price")
     priced = asin_dim.select("asin_id", "category_id").join(price, "asin_id").where(F.col("price").isNotNull())
-    act = broadcast_if_small(active_bands(bands), BAND_BROADCAST_ROWS)
+    act = active_bands(bands)
     hits = (priced.join(act, "category_id")
             .where((F.col("price") >= F.col("bucket_floor_am")) & (F.col("price") <= F.col("bucket_ceiling_am"))))
     counts = hits.groupBy("category_id", "price_bucket_nm").agg(F.count_distinct("asin_id").alias("number_of_products"))
@@ -181,7 +177,7 @@ def reviews_by_price_band(spark: SparkSession, feed_dir: str) -> DataFrame:
     fact = load_review_fact_batch(stage_review_frame(spark, feed_dir), products, cats)
     facts = fact.where(F.col("category_id").isNotNull() & (F.col("price_am") > 0))
     # Band versions are few and bounded by the band files; checked before broadcasting.
-    versions = broadcast_if_small(bands, BAND_BROADCAST_ROWS)
+    versions = bands
     hits = (facts.join(versions, "category_id")
             .where((F.col("effective_start_dt") <= F.col("review_dt")) & (F.col("review_dt") <= F.col("effective_end_dt"))
                    & (F.col("bucket_floor_am") <= F.col("price_am")) & (F.col("price_am") <= F.col("bucket_ceiling_am"))))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.cleaning import (MISSING_REVIEW_DATE, OPEN_END_DATE, label_blank,
                                          name_rank_key, run_timestamp, utc_date,
                                          utc_timestamp)
-from starloom.operators.keys import broadcast_if_small, dense_sequence, pick_greatest
+from starloom.operators.keys import dense_sequence, pick_greatest
 from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_product_frame,
                                     stage_review_frame)
 
@@ -113,11 +113,6 @@ def load_product_dim_batch(staged_products: DataFrame, category_dim: DataFrame,
                        ["asin_nm", "brand_nm", "category_id"])
 
 
-# A daily delta touches few keys; up to this many they are broadcast so the
-# (large) existing snapshot is streamed once and never shuffled.
-SMALL_DELTA_KEYS = 2_000_000
-
-
 def _scd1_merge(existing: DataFrame, delta: DataFrame, key: str, values: list[str]) -> DataFrame:
     """Overwrite matched rows (NULL overwrites too), keep their add_td, insert the rest.
 
@@ -126,7 +121,7 @@ def _scd1_merge(existing: DataFrame, delta: DataFrame, key: str, values: list[st
     snapshot are broadcast joins on the delta's keys after a checked count; a
     large delta (a backfill) falls back to shuffle joins.
     """
-    keys = broadcast_if_small(delta.select(key), SMALL_DELTA_KEYS)
+    keys = delta.select(key)
     untouched = existing.join(keys, key, "left_anti")
     first_seen = existing.join(keys, key, "left_semi").select(key, F.col("add_td").alias("_old_add_td"))
     updated = delta.join(first_seen, key, "left").select(

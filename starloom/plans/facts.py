@@ -21,15 +21,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import default_zero, run_timestamp, unmatched_flag, utc_date, utc_timestamp
 from starloom.operators.constraints import constraint_violations
-from starloom.operators.keys import broadcast_if_small, earliest, pick_greatest
+from starloom.operators.keys import earliest, pick_greatest
 from starloom.operators.skew import join_splitting_hot_keys
 from starloom.plans.dimensions import CATEGORY_DIM_SQL, load_category_dim_batch, product_rank
 from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_product_frame,
                                     stage_review_frame)
 
 FACT_KEY = ["reviewerid", "asin", "reviewdate"]
-# Batch keys up to this count are broadcast against the fact's keys.
-SMALL_BATCH_KEYS = 5_000_000
 FACT_COLUMNS = ["reviewer_id", "asin_id", "review_dt", "category_id", "review_vl", "price_am",
                 "add_td", "modified_td", "unmatched_in"]
 
@@ -61,7 +59,7 @@ def product_as_of(pairs: DataFrame, staged_products: DataFrame, prune: bool = Fa
     the products the batch reviews are aggregated and shuffled.
     """
     if prune:
-        asins = broadcast_if_small(pairs.select("asin").distinct(), SMALL_BATCH_KEYS)
+        asins = pairs.select("asin").distinct()
         staged_products = staged_products.join(asins, "asin", "left_semi")
     versions = product_versions(staged_products).select(
         "asin", F.col("load_date").alias("_v_date"), "odsaddtd", "brand", "title", "price", "categories")
@@ -116,7 +114,7 @@ def load_review_fact_batch(staged_reviews: DataFrame, staged_products: DataFrame
     if existing_keys is not None:
         loaded = existing_keys.select(F.col("reviewer_id").alias("reviewerid"),
                                       F.col("asin_id").alias("asin"), F.col("review_dt").alias("reviewdate"))
-        batch_keys = broadcast_if_small(cands.select(*FACT_KEY), SMALL_BATCH_KEYS)
+        batch_keys = cands.select(*FACT_KEY)
         already = loaded.join(batch_keys, FACT_KEY, "left_semi")
         cands = cands.join(already, FACT_KEY, "left_anti")
     return build_facts(cands, staged_products, category_dim, prune=existing_keys is not None)

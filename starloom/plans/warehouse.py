@@ -91,21 +91,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # -- staging -----------------------------------------------------------------------
 
 def ingest(spark: SparkSession, feed_dir: str, layout: Layout) -> None:
-    """Stage both feeds. Load-date partitions are overwritten, so a rerun replaces, never doubles."""
+    """Stage both feeds. Each delivered file replaces only its own rows, so a rerun never doubles
+    and a later file of the same day never removes an earlier one."""
     layout.staged_frames.clear()
     feeds = Feeds(spark, feed_dir)
     for rows, name, cols in ((classify_reviews(feeds.reviews), "reviews", STAGED_REVIEW_COLUMNS),
                              (classify_products(feeds.products), "products", STAGED_PRODUCT_COLUMNS)):
-        rows = rows.withColumn("load_date", utc_date("odsaddtd"))
+        rows = (rows.withColumn("load_date", utc_date("odsaddtd"))
+                .withColumn("delivery", F.concat(F.lit("f"), F.md5("source_file"))))
         ok = F.col("reject_rule").isNull()
         order = ["asin", "reviewerid"] if name == "reviews" else ["asin"]
-        write_by_load_date(rows.where(ok).select(*cols, "load_date"), layout.stage(name), order)
+        write_by_load_date(rows.where(ok).select(*cols, "load_date", "delivery"), layout.stage(name), order)
         write_by_load_date(rows.where(~ok).drop(*[c for c in ("reviewrating",) if c in rows.columns]),
                            layout.stage(f"{name}_rejected"), order)
 
 
 def write_by_load_date(rows: DataFrame, path: str, order: list[str]) -> None:
-    """Write one folder per load date, replacing only the dates present.
+    """Write one folder per load date and delivered file, replacing only the files present.
 
     Range-partitioning on (load_date, *order) gives each task a contiguous
     slice of days, so a day is written as one file (or a few, for a large day
@@ -116,14 +118,14 @@ def write_by_load_date(rows: DataFrame, path: str, order: list[str]) -> None:
     a single writer.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, "load_date", *order).sortWithinPartitions("load_date", *order)
-     .write.mode("overwrite").partitionBy("load_date").parquet(path))
+    (rows.repartitionByRange(n, "load_date", "delivery", *order).sortWithinPartitions("load_date", "delivery", *order)
+     .write.mode("overwrite").partitionBy("load_date", "delivery").parquet(path))
 
 
 def staged(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     """A staged table, listed once per ingest."""
     if name not in layout.staged_frames:
-        layout.staged_frames[name] = spark.read.parquet(layout.stage(name))
+        layout.staged_frames[name] = spark.read.parquet(layout.stage(name)).drop("delivery")
     return layout.staged_frames[name]
 
 
@@ -147,10 +149,11 @@ def committed_runs(spark: SparkSession, layout: Layout, table: str) -> list[str]
     return sorted(r.run_id for r in rows)
 
 
-def commit(spark: SparkSession, layout: Layout, table: str, run_id: str, mark) -> None:
-    """Append a target's control row: the run becomes visible and its mark takes effect."""
-    row = spark.createDataFrame([("CORE_DB", table, run_id, mark)], CONTROL_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(layout.control)
+def commit(spark: SparkSession, layout: Layout, table: str, run_ids: str | list[str], mark) -> None:
+    """Append a target's control rows: its runs become visible together and their mark takes effect."""
+    run_ids = [run_ids] if isinstance(run_ids, str) else run_ids
+    rows = spark.createDataFrame([("CORE_DB", table, run_id, mark) for run_id in run_ids], CONTROL_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(layout.control)
 
 
 def current_snapshot(spark: SparkSession, layout: Layout, table: str) -> DataFrame | None:
@@ -174,7 +177,11 @@ def committed_fact(spark: SparkSession, layout: Layout) -> DataFrame | None:
 
 def pending(spark: SparkSession, layout: Layout, table: str, source: str,
             until: dt.date | None) -> tuple[DataFrame, str, object] | None:
-    """Staged rows after the target's mark (up to ``until``), the run id and the new mark."""
+    """Staged rows after the target's mark (up to ``until``), the run id and the new mark.
+
+    A run is named for the mark it starts after. Its retry has the same name and
+    replaces its leftovers; no committed run can have it, however many run in a day.
+    """
     mark = mark_of(spark, layout, table)
     rows = staged(spark, layout, source)
     if mark is not None:
@@ -182,10 +189,11 @@ def pending(spark: SparkSession, layout: Layout, table: str, source: str,
         rows = rows.where((F.col("load_date") >= utc_date(F.lit(mark))) & (F.col("odsaddtd") > F.lit(mark)))
     if until is not None:
         rows = rows.where(F.col("load_date") <= F.lit(until))
-    stats = rows.agg(F.max("odsaddtd").alias("m"), F.max("load_date").alias("d")).first()
-    if stats.m is None:
+    newest = rows.agg(F.max("odsaddtd")).first()[0]
+    if newest is None:
         return None
-    return rows, f"r{stats.d:%Y%m%d}", stats.m
+    start = 0 if mark is None else round(mark.timestamp() * 1_000_000)
+    return rows, f"r{start:018d}", newest
 
 
 def run_core_target(spark: SparkSession, layout: Layout, table: str, until: dt.date | None = None,
@@ -244,9 +252,7 @@ def build_reports(spark: SparkSession, layout: Layout) -> None:
     """Write the calendar once and both reports over the committed tables."""
     if not _exists(spark, layout.core("date_dim")):
         build_date_dim(spark).write.mode("overwrite").parquet(layout.core("date_dim"))
-    calendar = spark.read.parquet(layout.core("date_dim"))
-    fact = committed_fact(spark, layout)
-    reviews_ratings(fact, calendar).write.mode("overwrite").parquet(layout.core("reviews_ratings"))
+    refresh_ratings_report(spark, layout)
     category_bands(current_snapshot(spark, layout, "CATEGORY_DIM"),
                    spark.read.parquet(layout.core("price_bucket_dim")),
                    current_snapshot(spark, layout, "ASIN_DIM")
@@ -275,7 +281,7 @@ def table_counts(spark: SparkSession, layout: Layout) -> DataFrame:
         "product_reviews": committed_fact(spark, layout),
         "price_bucket_dim": spark.read.parquet(layout.core("price_bucket_dim")),
         "date_dim": spark.read.parquet(layout.core("date_dim")),
-        "reviews_ratings": spark.read.parquet(layout.core("reviews_ratings")),
+        "reviews_ratings": current_snapshot(spark, layout, "REVIEWS_RATINGS"),
         "category_price_bucket": spark.read.parquet(layout.core("category_price_bucket")),
     }
     out = None
@@ -327,23 +333,25 @@ def restart_fact_load_after_stop(spark: SparkSession, feed_dir: str, root: str |
 
 # -- incremental report refresh ------------------------------------------------------
 
-def refresh_report_with_run(spark: SparkSession, layout: Layout, run_id: str) -> None:
-    """Add one fact run's counts to the stored flagship report; an applied run is skipped."""
-    if run_id in committed_runs(spark, layout, "REVIEWS_RATINGS"):
+def refresh_ratings_report(spark: SparkSession, layout: Layout) -> None:
+    """Add the counts of every committed fact run that the stored flagship report doesn't hold yet.
+
+    A refresh that was missed or stopped is made up for by the next one.
+    """
+    applied = set(committed_runs(spark, layout, "REVIEWS_RATINGS"))
+    missing = [run for run in committed_runs(spark, layout, "PRODUCT_REVIEWS") if run not in applied]
+    if not missing:
         return
     path = layout.core("product_reviews")
-    new_facts = spark.read.option("basePath", path).parquet(f"{path}/run_id={run_id}")
-    calendar = spark.read.parquet(layout.core("date_dim"))
-    delta = reviews_ratings(new_facts, calendar)
+    new_facts = spark.read.option("basePath", path).parquet(*[f"{path}/run_id={run}" for run in missing])
+    merged = reviews_ratings(new_facts, spark.read.parquet(layout.core("date_dim")))
     old = current_snapshot(spark, layout, "REVIEWS_RATINGS")
-    keys = ["review_year", "review_month", "review_week", "review_date", "review_rating"]
-    if old is None:
-        merged = delta
-    else:
-        merged = (old.unionByName(delta).groupBy(*keys)
+    if old is not None:
+        keys = ["review_year", "review_month", "review_week", "review_date", "review_rating"]
+        merged = (old.unionByName(merged).groupBy(*keys)
                   .agg(F.sum("number_of_reviews").cast("long").alias("number_of_reviews")))
-    merged.write.mode("overwrite").parquet(f"{layout.core('reviews_ratings')}/run_id={run_id}")
-    commit(spark, layout, "REVIEWS_RATINGS", run_id, None)
+    merged.write.mode("overwrite").parquet(f"{layout.core('reviews_ratings')}/run_id={missing[-1]}")
+    commit(spark, layout, "REVIEWS_RATINGS", missing, None)
 
 
 def refresh_reviews_ratings_incremental(spark: SparkSession, feed_dir: str, root: str | None = None,
@@ -355,9 +363,8 @@ def refresh_reviews_ratings_incremental(spark: SparkSession, feed_dir: str, root
     ingest(spark, feed_dir, layout)
     build_date_dim(spark).write.mode("overwrite").parquet(layout.core("date_dim"))
     for until in (*cutoffs, None):
-        runs = run_core(spark, layout, until)
-        if runs["PRODUCT_REVIEWS"]:
-            refresh_report_with_run(spark, layout, runs["PRODUCT_REVIEWS"])
+        run_core(spark, layout, until)
+        refresh_ratings_report(spark, layout)
     return current_snapshot(spark, layout, "REVIEWS_RATINGS").select(
         "review_year", "review_month", "review_week", "review_date", "review_rating", "number_of_reviews")
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
 from starloom.plans import facts, files, reports, warehouse
+from starloom.session import apply_runtime_conf
 from tests.compare import assert_same, rows_of
+from tests.conftest import data_dir
 
 
 @pytest.fixture()
@@ -73,8 +76,7 @@ def test_reapplying_a_refresh_changes_nothing(spark, sf0001, workdir):
     report = warehouse.refresh_reviews_ratings_incremental(spark, sf0001, root=workdir)
     before = rows_of(report.collect())
     layout = warehouse.Layout(workdir)
-    last_run = warehouse.committed_runs(spark, layout, "PRODUCT_REVIEWS")[-1]
-    warehouse.refresh_report_with_run(spark, layout, last_run)
+    warehouse.refresh_ratings_report(spark, layout)
     after = warehouse.current_snapshot(spark, layout, "REVIEWS_RATINGS").select(*report.columns)
     assert rows_of(after.collect()) == before
     assert_same(report, sf0001, reports.REVIEWS_RATINGS_SQL)
@@ -83,3 +85,32 @@ def test_reapplying_a_refresh_changes_nothing(spark, sf0001, workdir):
 def test_replay_on_odd_rows_where_every_band_file_is_rejected(spark, odd_dir, workdir):
     counts = warehouse.warehouse_replay_counts(spark, odd_dir, root=workdir)
     assert_same(counts, odd_dir, warehouse.TABLE_COUNTS_SQL)
+
+
+def test_two_files_of_one_day_with_a_run_after_each(spark, workdir):
+    """Nothing is lost or doubled when a day's files are delivered, staged and loaded one by one."""
+    # Made-up feed rows: one review and one product in each file.
+    def land(folder, hour, asin):
+        at, file = dt.datetime(2015, 5, 4, hour), f"reviews/2015-05-04/shard-{hour:04d}.json.gz"
+        review = (f"A{hour:013d}", asin, "Name", [0, 0], "text", 5.0, "s", 1430697600, "05 4, 2015", file, at)
+        product = (asin, "Title", 9.5, "Brand", [["Books"]], file.replace("reviews", "products"), at)
+        for name, row in (("review_feed", review), ("product_feed", product)):
+            schema = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").schema
+            spark.createDataFrame([row], schema).write.parquet(f"{folder}/{name}.parquet")
+
+    apply_runtime_conf(spark)
+    layout = warehouse.Layout(f"{workdir}/warehouse")
+    warehouse.build_date_dim(spark).write.parquet(layout.core("date_dim"))
+    for hour, asin in ((2, "B000000002"), (14, "B000000014")):
+        land(f"{workdir}/{hour}", hour, asin)
+        warehouse.ingest(spark, f"{workdir}/{hour}", layout)
+        warehouse.ingest(spark, f"{workdir}/{hour}", layout)  # a repeated delivery replaces only itself
+        warehouse.run_core(spark, layout)
+    warehouse.refresh_ratings_report(spark, layout)  # catches up both runs
+    assert warehouse.staged(spark, layout, "reviews").count() == 2
+    assert sorted(r.asin_id for r in warehouse.committed_fact(spark, layout).collect()) == ["B000000002", "B000000014"]
+    assert warehouse.current_snapshot(spark, layout, "ASIN_DIM").count() == 2
+    assert warehouse.current_snapshot(spark, layout, "REVIEWER_DIM").count() == 2
+    assert warehouse.current_snapshot(spark, layout, "CATEGORY_DIM").count() == 1
+    assert [r.number_of_reviews for r in warehouse.current_snapshot(spark, layout, "REVIEWS_RATINGS").collect()] == [2]
+    assert set(warehouse.run_core(spark, layout).values()) == {None}
