@@ -98,34 +98,41 @@ def planted(nodes: DataFrame) -> DataFrame:
 
 
 def adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbours in sorted order that share a prefix; also the first and last row, as pairs without b."""
-    names, last, first = ["a", "b", "tree", "place"], None, True
+    """Neighbours in sorted order that share a prefix; also the first and last row, as pairs without b.
+
+    alone says that no third text next to a pair has its prefix, as far as this part shows.
+    """
+    names, last, first = ["a", "b", "tree", "place", "alone"], None, True
     for batch in batches:
         if not batch.num_rows:
             continue
         tree, place, node = (c.to_pylist() for c in batch.columns)
         if first:
             yield pa.RecordBatch.from_arrays([pa.array([node[0]], pa.int64()), pa.array([None], pa.int64()),
-                                              pa.array([tree[0]], pa.int32()), pa.array([place[0]], pa.binary())], names)
+                                              pa.array([tree[0]], pa.int32()), pa.array([place[0]], pa.binary()),
+                                              pa.array([None], pa.bool_())], names)
             first = False
         else:
             tree, place, node = [last[0], *tree], [last[1], *place], [last[2], *node]
         last = tree[-1], place[-1], node[-1]
-        pairs = [(x, y) for t, u, p, q, x, y in zip(tree, tree[1:], place, place[1:], node, node[1:], strict=False)
-                 if t == u and p[:PREFIX_BYTES] == q[:PREFIX_BYTES]]
+        share = [t == u and p[:PREFIX_BYTES] == q[:PREFIX_BYTES]
+                 for t, u, p, q in zip(tree, tree[1:], place, place[1:], strict=False)]
+        pairs = [(node[i], node[i + 1], not any(share[max(0, i - 1):i] + share[i + 1:i + 2]))
+                 for i, shared in enumerate(share) if shared]
         if pairs:
-            a, b = zip(*pairs, strict=True)
+            a, b, alone = zip(*pairs, strict=True)
             none = [None] * len(a)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                                              pa.array(none, pa.int32()), pa.array(none, pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(none, pa.int32()),
+                                              pa.array(none, pa.binary()), pa.array(alone, pa.bool_())], names)
     if last:
         yield pa.RecordBatch.from_arrays([pa.array([last[2]], pa.int64()), pa.array([None], pa.int64()),
-                                          pa.array([last[0]], pa.int32()), pa.array([last[1]], pa.binary())], names)
+                                          pa.array([last[0]], pa.int32()), pa.array([last[1]], pa.binary()),
+                                          pa.array([None], pa.bool_())], names)
 
 
 def neighbours(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of texts that are next to each other in some tree and share its prefix."""
-    kind = "a long, b long, tree int, place binary"
+    kind = "a long, b long, tree int, place binary, alone boolean"
     # The range partitioning itself splits a dense region by its deeper hashes.
     found = stored(planted(nodes).repartitionByRange("tree", "place", "node")
                    .sortWithinPartitions("tree", "place", "node").mapInArrow(adjacent, kind), "neighbours")
@@ -133,25 +140,26 @@ def neighbours(nodes: DataFrame) -> DataFrame:
     ends = (found.where("b is null").select("tree", "place", F.col("a").alias("node")).coalesce(1)
             .sortWithinPartitions("tree", "place", "node").mapInArrow(adjacent, kind))
     return (found.unionByName(ends).where("b is not null and a <> b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("alone").alias("alone")))
 
 
 def similar(near: DataFrame, nodes: DataFrame) -> DataFrame:
     """Those neighbours whose whole signatures agree enough, with the share that agrees."""
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), ">u2").reshape(-1, HASHES) for i in (2, 3))
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), ">u2").reshape(-1, HASHES) for i in (3, 4))
             share = (x == y).mean(axis=1)
             mask = pa.array(share >= LEAST_AGREEMENT)
             yield pa.RecordBatch.from_arrays(
-                [c.filter(mask) for c in (batch.column(0), batch.column(1), pa.array(share))], ["a", "b", "share"])
+                [c.filter(mask) for c in (*batch.columns[:3], pa.array(share))], ["a", "b", "alone", "share"])
 
     return (near.join(nodes.toDF("a", "x"), "a").join(nodes.toDF("b", "y"), "b")
-            .select("a", "b", "x", "y").mapInArrow(agree, "a long, b long, share double"))
+            .select("a", "b", "alone", "x", "y").mapInArrow(agree, "a long, b long, alone boolean, share double"))
 
 
 def chosen(alike: DataFrame) -> DataFrame:
     """For each text, the neighbour most like it and two more, which together connect a dense group."""
+    alike = alike.drop("alone")
     both = alike.unionByName(alike.select(F.col("b").alias("a"), F.col("a").alias("b"), "share"))
     mixed = F.xxhash64(F.least("a", "b"), F.greatest("a", "b"))
     return (both.groupBy("a").agg(F.max_by("b", "share").alias("like"), F.min_by("b", mixed).alias("low"),
@@ -249,7 +257,7 @@ def separated_links(alike: DataFrame, nodes: DataFrame, groups: DataFrame, sets:
                           .select(*blocked.columns)))
     exact = dense.join(nodes, "node").join(sets, "node").groupBy(*BLOCK_KEY).applyInArrow(
         lambda table: compare_block(table, percent), kind)
-    apart = (alike.join(groups.toDF("a", "a_group"), "a").join(groups.toDF("b", "b_group"), "b")
+    apart = (alike.where("alone").select("a", "b").join(groups.toDF("a", "a_group"), "a").join(groups.toDF("b", "b_group"), "b")
              .where("a_group <> b_group").select("a", "b"))
     pairs = apart.unionByName(found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     return confirmed(pairs.distinct(), sets, percent).unionByName(exact.select("a", "b"))
