@@ -176,7 +176,7 @@ def reviews_by_price_band(spark: SparkSession, feed_dir: str) -> DataFrame:
     bands, cats, products = _band_dim(spark, feed_dir)
     fact = load_review_fact_batch(stage_review_frame(spark, feed_dir), products, cats)
     facts = fact.where(F.col("category_id").isNotNull() & (F.col("price_am") > 0))
-    # Band versions are few and bounded by the band files; checked before broadcasting.
+    # Band versions are few, bounded by the band files.
     versions = bands
     hits = (facts.join(versions, "category_id")
             .where((F.col("effective_start_dt") <= F.col("review_dt")) & (F.col("review_dt") <= F.col("effective_end_dt"))

@@ -118,7 +118,7 @@ def _scd1_merge(existing: DataFrame, delta: DataFrame, key: str, values: list[st
 
     Split as untouched rows (existing minus delta keys) plus the delta with the
     matched rows' ``add_td``. With a small delta, both joins against the
-    snapshot are broadcast joins on the delta's keys after a checked count; a
+    snapshot are broadcast joins on the delta's keys when run-time sizes allow; a
     large delta (a backfill) falls back to shuffle joins.
     """
     keys = delta.select(key)

@@ -55,7 +55,7 @@ def product_as_of(pairs: DataFrame, staged_products: DataFrame, prune: bool = Fa
     """For each (asin, run_date) pair, the latest product row staged by that date.
 
     With ``prune`` (a daily batch), the product history is first cut to the
-    batch's asins with a broadcast semi-join (after a checked count), so only
+    batch's asins with a semi-join, a broadcast when its size allows, so only
     the products the batch reviews are aggregated and shuffled.
     """
     if prune:
@@ -101,10 +101,10 @@ def load_review_fact_batch(staged_reviews: DataFrame, staged_products: DataFrame
     ``existing_keys`` holds (reviewer_id, asin_id, review_dt) already loaded;
     those keys are skipped. Only key columns are read from the fact, and the
     fact is semi-joined against the batch's keys: with a daily batch those are
-    broadcast after a checked count, so the growing fact is scanned once and
+    broadcast when their size allows, so the growing fact is scanned once and
     never shuffled; only the few keys it already holds meet the batch again.
     With ``work_dir`` (a folder on shared storage) the batch's candidate rows
-    are written once and read back, so the size checks and the load reuse
+    are written once and read back, so all steps of the load reuse
     them instead of recomputing them, and a retry starts from them.
     """
     cands = first_delivery_per_key(staged_reviews)
