@@ -17,8 +17,9 @@ def components(links: DataFrame) -> DataFrame:
     shrinks by half or more in a pass. Returns (node, component); nodes without
     a link to another node are left out.
     """
-    edges = (links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
-             .distinct())
+    # Stored first: a pass reads its edges several times, and the links may be costly to find.
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
+                   .distinct(), "links")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
