@@ -23,10 +23,9 @@ def constraint_violations(df: DataFrame, row_rules: Sequence[tuple[str, Column]]
     rows minus distinct keys among rows whose key columns are all non-NULL.
     """
     counts = df.agg(*[F.count(F.when(cond, 1)).alias(f"_v{i}") for i, (_, cond) in enumerate(row_rules)])
-    out = None
-    for i, (name, _) in enumerate(row_rules):
-        one = counts.select(F.lit(name).alias("rule"), F.col(f"_v{i}").cast("long").alias("violations"))
-        out = one if out is None else out.unionByName(one)
+    # One row of counts turned into one row per rule, so the input is scanned once for all of them.
+    out = counts.select(F.inline(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"_v{i}").alias("violations"))
+                                           for i, (name, _) in enumerate(row_rules)])))
     if key:
         complete = F.lit(True)
         for k in key:
@@ -34,5 +33,5 @@ def constraint_violations(df: DataFrame, row_rules: Sequence[tuple[str, Column]]
         dup = (df.where(complete).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
                .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("violations"))
                .select(F.lit(key_rule).alias("rule"), "violations"))
-        out = dup if out is None else out.unionByName(dup)
+        out = out.unionByName(dup)
     return out

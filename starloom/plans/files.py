@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.cleaning import conform_price, top_category, truncate_text, utc_timestamp
-from starloom.plans.staging import STAGED_REVIEWS_SQL, TITLE_KEEP, ingest_reviews, stage_review_frame
+from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, TITLE_KEEP, ingest_products,
+                                    ingest_reviews, stage_review_frame)
 from starloom.session import apply_runtime_conf, scratch_dir
 from starloom.sources.feeds import Feeds
 
@@ -48,7 +49,7 @@ EXPORT_SCHEMA = T.StructType([
 ])
 
 
-def archive_reviews(staged: DataFrame, target: str, cutoff: dt.datetime = ARCHIVE_CUTOFF) -> None:
+def archive_staged(staged: DataFrame, target: str, cutoff: dt.datetime = ARCHIVE_CUTOFF) -> None:
     """Copy staged rows loaded at or before ``cutoff`` into the backup folder.
 
     The backup is replaced, not appended, so running twice with one cutoff
@@ -61,7 +62,19 @@ def archive_stage_rows(spark: SparkSession, feed_dir: str, cutoff: dt.datetime =
                        target: str | None = None) -> DataFrame:
     """Back up staged reviews loaded up to ``cutoff`` and return the backup's rows."""
     target = target or f"{scratch_dir(spark, 'backup')}/reviews_bkp"
-    archive_reviews(ingest_reviews(spark, feed_dir), target, cutoff)
+    archive_staged(ingest_reviews(spark, feed_dir), target, cutoff)
+    return spark.read.parquet(target)
+
+
+def archive_stage_products(spark: SparkSession, feed_dir: str, cutoff: dt.datetime = ARCHIVE_CUTOFF,
+                           target: str | None = None) -> DataFrame:
+    """Back up staged products loaded up to ``cutoff`` and return the backup's rows.
+
+    Staged rows are never updated, so the backup's ``odsupdatetd`` is NULL.
+    """
+    target = target or f"{scratch_dir(spark, 'backup')}/products_bkp"
+    staged = ingest_products(spark, feed_dir).withColumn("odsupdatetd", F.lit(None).cast("timestamp"))
+    archive_staged(staged, target, cutoff)
     return spark.read.parquet(target)
 
 
@@ -128,6 +141,11 @@ ARCHIVED_REVIEWS_SQL = f"""
 SELECT * FROM ({STAGED_REVIEWS_SQL}) WHERE odsaddtd <= TIMESTAMP '2015-01-01 00:00:00'
 """
 
+ARCHIVED_PRODUCTS_SQL = f"""
+SELECT *, CAST(NULL AS TIMESTAMP) AS odsupdatetd FROM ({STAGED_PRODUCTS_SQL})
+WHERE odsaddtd <= TIMESTAMP '2015-01-01 00:00:00'
+"""
+
 EXPORTED_PRODUCTS_SQL = """
 SELECT asin, brand, CAST(price AS DECIMAL(9,2)) AS price, substring(title, 1, 70) AS title,
        categories[1][1] AS categories

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from starloom.functions.cleaning import epoch_day, epoch_to_date, utc_date, utc_timestamp
 from starloom.operators.constraints import constraint_violations
 from starloom.plans.dimensions import CATEGORY_DIM_SQL, load_category_dim_batch, match_categories
-from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, classify_reviews,
-                                    ingest_reviews, stage_product_frame, stage_review_frame)
+from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, ingest_reviews, rejected_reviews,
+                                    stage_product_frame, stage_review_frame, staged_reviews)
+from starloom.session import scratch_dir
 from starloom.sources.feeds import Feeds
 
 
@@ -91,13 +92,24 @@ def late_review_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("number_of_rows"), F.max("lag_days").cast("int").alias("max_lag_days")))
 
 
+def reconcile_deliveries(received: DataFrame, staged: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per delivery: how many rows each of the three tables holds. Received should equal staged plus rejected."""
+    tables = {"received": received.select("delivered_at"), "staged": staged.select("odsaddtd"),
+              "rejected": rejected.select("odsaddtd")}
+    rows = None
+    for name, table in tables.items():
+        one = table.toDF("delivered_at").withColumn("held_in", F.lit(name))
+        rows = one if rows is None else rows.unionByName(one)
+    return rows.groupBy("delivered_at").agg(
+        *[F.count(F.when(F.col("held_in") == name, 1)).alias(name) for name in tables])
+
+
 def stage_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Per delivery: rows received, staged and rejected (received = staged + rejected)."""
-    rows = classify_reviews(Feeds(spark, feed_dir).reviews)
-    return rows.groupBy(F.col("odsaddtd").alias("delivered_at")).agg(
-        F.count(F.lit(1)).alias("received"),
-        F.count(F.when(F.col("reject_rule").isNull(), 1)).alias("staged"),
-        F.count(F.when(F.col("reject_rule").isNotNull(), 1)).alias("rejected"))
+    """Stage the review feed, then compare what was delivered with the two tables written."""
+    feed, root = Feeds(spark, feed_dir).reviews, scratch_dir(spark, "reconciliation")
+    staged_reviews(feed).write.parquet(f"{root}/staged")
+    rejected_reviews(feed).write.parquet(f"{root}/rejected")
+    return reconcile_deliveries(feed, spark.read.parquet(f"{root}/staged"), spark.read.parquet(f"{root}/rejected"))
 
 
 def repeated_review_keys(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ REVIEWER_ID_MAX, ASIN_MAX, REVIEWER_NAME_MAX = 30, 15, 70
 BRAND_KEEP, TITLE_KEEP, CATEGORY_MAX = 20, 70, 50
 
 
-def _first_broken(rules: list[tuple[str, Column]]) -> Column:
+def first_broken(rules: list[tuple[str, Column]]) -> Column:
     """Name of the first rule whose condition holds, else NULL."""
     expr = F.lit(None).cast("string")
     for name, broken in reversed(rules):
@@ -31,15 +31,28 @@ def _first_broken(rules: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def classify_reviews(feed: DataFrame) -> DataFrame:
-    """Every feed row with its staged values and ``reject_rule`` (NULL = accepted)."""
-    rules = [
+def review_rules() -> list[tuple[str, Column]]:
+    """What keeps a review record out of staging, in order."""
+    return [
         ("reviewer_id_too_long", F.length("reviewerID") > REVIEWER_ID_MAX),
         ("asin_too_long", F.length("asin") > ASIN_MAX),
         ("name_too_long", F.length("reviewerName") > REVIEWER_NAME_MAX),
         ("rating_out_of_range", ~rating_fits("overall")),
     ]
-    rule = _first_broken(rules)
+
+
+def product_rules() -> list[tuple[str, Column]]:
+    """What keeps a product record with an asin out of staging, in order."""
+    return [
+        ("asin_too_long", F.length("asin") > ASIN_MAX),
+        ("category_too_long", F.length(top_category("categories")) > CATEGORY_MAX),
+        ("price_overflow", F.col("price").isNotNull() & conform_price("price").isNull()),
+    ]
+
+
+def classify_reviews(feed: DataFrame) -> DataFrame:
+    """Every feed row with its staged values and ``reject_rule`` (NULL = accepted)."""
+    rule = first_broken(review_rules())
     return feed.select(
         F.col("reviewerID").alias("reviewerid"),
         F.col("asin"),
@@ -68,23 +81,16 @@ def rejected_reviews(feed: DataFrame) -> DataFrame:
 
 def classify_products(feed: DataFrame) -> DataFrame:
     """Non-NULL-asin feed rows with staged values and ``reject_rule``."""
-    category = top_category("categories")
-    price = conform_price("price")
-    rules = [
-        ("asin_too_long", F.length("asin") > ASIN_MAX),
-        ("category_too_long", F.length(category) > CATEGORY_MAX),
-        ("price_overflow", F.col("price").isNotNull() & price.isNull()),
-    ]
     return feed.where(F.col("asin").isNotNull()).select(
         F.col("asin"),
         truncate_text("brand", BRAND_KEEP).alias("brand"),
-        price.alias("price"),
+        conform_price("price").alias("price"),
         truncate_text("title", TITLE_KEEP).alias("title"),
-        category.alias("categories"),
+        top_category("categories").alias("categories"),
         F.col("delivered_at").alias("odsaddtd"),
         F.col("brand").alias("raw_brand"),
         F.col("source_file"),
-        _first_broken(rules).alias("reject_rule"),
+        first_broken(product_rules()).alias("reject_rule"),
     )
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-FEEDS = ("review_feed", "product_feed", "band_feed")
+FEEDS = ("review_feed", "product_feed", "band_feed", "landed_lines")
 
 
 def duck(feed_dir: str) -> duckdb.DuckDBPyConnection:
