@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.graph import components
-from starloom.llm.tables import map_texts, stored, utf8
+from starloom.llm.tables import likely_wanted, map_texts, stored, utf8
 
 HASHES = 128
 # Hashes in the prefix that candidates share; each tree starts at another one. Two texts with 80%
@@ -283,8 +283,9 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     def make():
         return lambda found: [[shingles(t, words_each).tobytes() for t in found]]
 
-    sets = stored(map_texts(docs.join(active, docs.doc_id == active.node, "left_semi")
-                            .groupBy(F.col("doc_id").alias("node")).agg(F.max(utf8()).alias("text")),
+    # Few texts have neighbours; the others should not be moved to find that out.
+    texts_near = likely_wanted(docs.select("doc_id", utf8()), "doc_id", active).withColumnRenamed("doc_id", "node")
+    sets = stored(map_texts(texts_near.join(active, "node", "left_semi").groupBy("node").agg(F.max("text").alias("text")),
                             make, "hashes binary"), "sets")
     alike = stored(similar(near, nodes), "alike")
     first = components(confirmed(chosen(alike), sets, percent))

@@ -13,6 +13,8 @@ ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "b
                "string": pa.string(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
 # Rows that a Python worker holds as objects at a time.
 SLICE_ROWS = 500
+# Bits that mark wanted keys: at most 524,288 rows of 64 bits are broadcast, some 20 MB.
+MARK_BITS = 2**25
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +37,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def likely_wanted(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose whole-number key isn't in wanted, so that a join after it moves less.
+
+    wanted has one column. Its keys' hashes are marked in MARK_BITS bits, whose
+    size doesn't grow with the table. No wanted row is lost; unwanted ones that
+    share a bit stay, more of them the more keys there are.
+    """
+    place = lambda column: F.pmod(F.xxhash64(column.cast("long")), F.lit(MARK_BITS))
+    marks = (wanted.select(place(wanted[wanted.columns[0]]).alias("place"))
+             .groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("marked")))
+    here = place(rows[key])
+    found = (F.shiftright(here, 6) == marks.word) & (F.getbit(marks.marked, (here % 64).cast("int")) == 1)
+    return rows.join(F.broadcast(marks), found, "left_semi")
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a plain "name type, name type" column list."""
     return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (c.split() for c in ddl.split(", "))])

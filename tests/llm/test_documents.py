@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from starloom.llm import (bpe, language, licences, line_dedup, near_duplicates, packing, personal_data, quality,
                           secret_scan)
+from starloom.llm.tables import likely_wanted
 
 SHARED = "this line stands in several documents"
 WORDS = [f"word{i}" for i in range(400)]
@@ -191,3 +192,12 @@ def test_languages_of_held_out_documents(spark, sf001, docs, none):
     odd = {r.doc_id: r for r in language.languages(docs).collect()}
     assert odd[1].lang_pred == odd[3].lang_pred == "und" and odd[5].lang_pred == "en"
     assert language.languages(none).count() == 0
+
+
+def test_prefilter_keeps_every_wanted_row(spark):
+    rows = spark.range(-500, 20_000).withColumnRenamed("id", "key")
+    wanted = spark.range(-500, 20_000, 37)
+    left = {r.key for r in likely_wanted(rows, "key", wanted).collect()}
+    assert set(range(-500, 20_000, 37)) <= left
+    assert len(left) < 1_000
+    assert likely_wanted(rows, "key", wanted.where("id is null")).count() == 0
