@@ -33,12 +33,13 @@ from pyspark.sql import types as T
 from starloom.functions.cleaning import utc_date
 from starloom.plans.bands import BAND_DIM_SQL, CATEGORY_BANDS_SQL, band_versions, category_bands
 from starloom.plans.dimensions import (ASIN_DIM_SQL, CATEGORY_DIM_SQL, REVIEWER_DIM_SQL, build_date_dim,
-                                       load_category_dim_batch, load_product_dim_batch,
-                                       load_reviewer_dim_batch)
+                                       load_category_dim, load_category_dim_batch, load_product_dim,
+                                       load_product_dim_batch, load_reviewer_dim, load_reviewer_dim_batch)
 from starloom.plans.facts import REVIEW_FACT_SQL, load_review_fact_batch
 from starloom.plans.reports import REVIEWS_RATINGS_SQL, reviews_ratings
 from starloom.plans.staging import (STAGED_PRODUCT_COLUMNS, STAGED_PRODUCTS_SQL, STAGED_REVIEW_COLUMNS,
-                                    STAGED_REVIEWS_SQL, classify_products, classify_reviews)
+                                    STAGED_REVIEWS_SQL, classify_products, classify_reviews, stage_product_frame,
+                                    stage_review_frame)
 from starloom.session import apply_runtime_conf, scratch_dir
 from starloom.sources.feeds import Feeds
 
@@ -175,7 +176,7 @@ def committed_fact(spark: SparkSession, layout: Layout) -> DataFrame | None:
 
 # -- core runs ---------------------------------------------------------------------
 
-def pending(spark: SparkSession, layout: Layout, table: str, source: str,
+def pending(spark: SparkSession, layout: Layout, table: str, rows: DataFrame,
             until: dt.date | None) -> tuple[DataFrame, str, object] | None:
     """Staged rows after the target's mark (up to ``until``), the run id and the new mark.
 
@@ -183,7 +184,6 @@ def pending(spark: SparkSession, layout: Layout, table: str, source: str,
     replaces its leftovers; no committed run can have it, however many run in a day.
     """
     mark = mark_of(spark, layout, table)
-    rows = staged(spark, layout, source)
     if mark is not None:
         # The date bound prunes load-date partitions; the timestamp bound is exact.
         rows = rows.where((F.col("load_date") >= utc_date(F.lit(mark))) & (F.col("odsaddtd") > F.lit(mark)))
@@ -197,10 +197,14 @@ def pending(spark: SparkSession, layout: Layout, table: str, source: str,
 
 
 def run_core_target(spark: SparkSession, layout: Layout, table: str, until: dt.date | None = None,
-                    stop: StopHook = _no_stop) -> str | None:
-    """One committed run of a core target; returns its run id, or None when nothing is pending."""
-    source = "products" if table in ("CATEGORY_DIM", "ASIN_DIM") else "reviews"
-    todo = pending(spark, layout, table, source, until)
+                    stop: StopHook = _no_stop, rows: DataFrame | None = None) -> str | None:
+    """One committed run of a core target; returns its run id, or None when nothing is pending.
+
+    A dimension may be loaded from cleaned rows that are not stored in staging.
+    """
+    if rows is None:
+        rows = staged(spark, layout, "products" if table in ("CATEGORY_DIM", "ASIN_DIM") else "reviews")
+    todo = pending(spark, layout, table, rows, until)
     if todo is None:
         return None
     delta, run_id, new_mark = todo
@@ -234,6 +238,35 @@ def run_core(spark: SparkSession, layout: Layout, until: dt.date | None = None,
     return {t: run_core_target(spark, layout, t, until, stop) for t in CORE_ORDER}
 
 
+def store_category_dim(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Load the category dimension into its table, commit the load mark, and return what is stored."""
+    apply_runtime_conf(spark)
+    layout = Layout(root or scratch_dir(spark, "category_dim"))
+    run_core_target(spark, layout, "CATEGORY_DIM", rows=stage_product_frame(spark, feed_dir))
+    stored = current_snapshot(spark, layout, "CATEGORY_DIM")
+    return load_category_dim(spark, feed_dir) if stored is None else stored
+
+
+def store_product_dim(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """As store_category_dim, for products; their categories are loaded first."""
+    apply_runtime_conf(spark)
+    layout = Layout(root or scratch_dir(spark, "asin_dim"))
+    rows = stage_product_frame(spark, feed_dir)
+    for table in ("CATEGORY_DIM", "ASIN_DIM"):
+        run_core_target(spark, layout, table, rows=rows)
+    stored = current_snapshot(spark, layout, "ASIN_DIM")
+    return load_product_dim(spark, feed_dir) if stored is None else stored
+
+
+def store_reviewer_dim(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """As store_category_dim, for reviewers."""
+    apply_runtime_conf(spark)
+    layout = Layout(root or scratch_dir(spark, "reviewer_dim"))
+    run_core_target(spark, layout, "REVIEWER_DIM", rows=stage_review_frame(spark, feed_dir))
+    stored = current_snapshot(spark, layout, "REVIEWER_DIM")
+    return load_reviewer_dim(spark, feed_dir) if stored is None else stored
+
+
 def load_bands(spark: SparkSession, feed_dir: str, layout: Layout) -> None:
     """Rebuild the band history from every band file and store the largest band id.
 

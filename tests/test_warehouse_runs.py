@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from starloom.plans import facts, files, reports, warehouse
+from starloom.plans import dimensions, facts, files, reports, warehouse
 from starloom.session import apply_runtime_conf
 from tests.compare import assert_same, rows_of
 from tests.conftest import data_dir
@@ -114,3 +114,17 @@ def test_two_files_of_one_day_with_a_run_after_each(spark, workdir):
     assert warehouse.current_snapshot(spark, layout, "CATEGORY_DIM").count() == 1
     assert [r.number_of_reviews for r in warehouse.current_snapshot(spark, layout, "REVIEWS_RATINGS").collect()] == [2]
     assert set(warehouse.run_core(spark, layout).values()) == {None}
+
+
+@pytest.mark.parametrize(("store", "table", "sql"), [
+    (warehouse.store_category_dim, "CATEGORY_DIM", dimensions.CATEGORY_DIM_SQL),
+    (warehouse.store_product_dim, "ASIN_DIM", dimensions.ASIN_DIM_SQL),
+    (warehouse.store_reviewer_dim, "REVIEWER_DIM", dimensions.REVIEWER_DIM_SQL)])
+def test_dimension_is_stored_with_its_mark(spark, sf001, workdir, store, table, sql):
+    assert_same(store(spark, sf001, workdir), sf001, sql)
+    layout = warehouse.Layout(workdir)
+    mark = warehouse.mark_of(spark, layout, table)
+    assert mark is not None
+    store(spark, sf001, workdir)
+    assert len(warehouse.committed_runs(spark, layout, table)) == 1
+    assert warehouse.mark_of(spark, layout, table) == mark
