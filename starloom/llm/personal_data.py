@@ -115,7 +115,8 @@ def personal_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[in
     hidden = []
     for kind, start, end in detect(shown):
         span = source_span(parts, start, end)
-        if not any(a < span[1] and span[0] < b for _, a, b in plain):
+        # A plain span often is only the undisguised end of an identifier, so it hides nothing wider than itself.
+        if not any(a <= span[0] and span[1] <= b for _, a, b in plain):
             hidden.append((kind, *span))
     return plain, hidden
 

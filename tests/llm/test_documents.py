@@ -171,6 +171,16 @@ def test_personal_data_keeps_source_positions(docs):
     assert changed[1] is None and changed[5] == BASE
 
 
+def test_partly_disguised_addresses_are_hidden_whole():
+    # Made-up addresses; the first and third hold a Cyrillic о.
+    for address in ("jane.d\u043ee@example.com", "jane dot doe@example.com", "jane@example.c\u043em"):
+        text = f"ask {address}, please"
+        plain, hidden = personal_data.personal_spans(text)
+        assert len(plain) == 1 and [text[a:b] for _, a, b in hidden] == [address]
+        assert personal_data.redact(text) == "ask <EMAIL>, please"
+    assert personal_data.personal_spans("jo@example.com, n\u043et disguised")[1] == []
+
+
 def test_emails_equal_the_plain_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(3)
