@@ -30,13 +30,16 @@ DIGIT_OF = {word: str(n) for n, word in enumerate(DIGIT_WORDS)} | {"oh": "0", "p
 # Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = dict(zip("аеорсухіјѕԁոАВЕКМНОРСТХοαν", "aeopcyxijsdnABEKMHOPCTXoav", strict=True))
 WORD = "|".join([*DIGIT_WORDS, "oh"])
+# Number words count as digits beside figures or each other; whether they make up a number is for the detectors to say.
 DISGUISE = re.compile(
     r"(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot |\s*[\[({<]\s*dot))|\s*[\[({<]\s*@\s*[\])}>]\s*)"
     r"|(?P<dot>\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
-    rf"|(?P<digits>\b(?:plus[ -]+)?(?:{WORD})(?:[ ,-]+(?:{WORD})){{6,}}\b)"
+    rf"|(?P<digits>\b(?:plus[ -]+)?(?:{WORD})(?:[ ,-]+(?:{WORD}))+\b|\bplus[ -]+(?=[0-9])"
+    rf"|(?<=[0-9)][ -])(?:{WORD})\b|\b(?:plus[ -]+)?(?:{WORD})(?=[ -]\(?[0-9]))"
     rf"|(?P<letter>[{''.join(LOOKALIKES)}！-～])", re.IGNORECASE)
 # Cheap signs that a text may hold a disguise at all.
-HINT = re.compile(rf"[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]| dot |(?:{WORD})[ ,-]+(?:{WORD})[ ,-]+(?:{WORD})\b", re.IGNORECASE)
+HINT = re.compile(rf"[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]| dot |\b(?:{WORD}|plus)[ ,-]+\(?(?:[0-9]|(?:{WORD})\b)"
+                  rf"|[0-9)][ -](?:{WORD})\b", re.IGNORECASE)
 FOREIGN = re.compile(f"[{''.join(LOOKALIKES)}！-～]")
 
 

@@ -181,6 +181,16 @@ def test_partly_disguised_addresses_are_hidden_whole():
     assert personal_data.personal_spans("jo@example.com, n\u043et disguised")[1] == []
 
 
+def test_numbers_that_mix_figures_and_words_are_hidden():
+    # Made-up numbers; the card is a well-known test number.
+    for number in ("+1 555 zero one zero 9999", "+1 (555) zero 10 9999", "plus 1 555 010 nine nine nine nine",
+                   "plus one 555 010 9999", "+1 555 010 999 nine"):
+        assert personal_data.redact(f"call {number}. One of us answers") == "call <PHONE>. One of us answers"
+    assert personal_data.redact("card four 111 1111 one one 11 1111, two left") == "card <CARD>, two left"
+    for harmless in ("one or two of 300 people", "chapter 3 one two three", "plus 20 more"):
+        assert personal_data.redact(harmless) == harmless
+
+
 def test_emails_equal_the_plain_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(3)
