@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Kinds in the order of reports: name, pattern, least length of the match (of its value for assignments).
 STRONG = [("assign", ASSIGN, 6), ("access", r"AKIA[A-Z0-9]+", 20), ("hex", r"[0-9a-f]+", 24)]
-WEAK = [("key", r"(?<![A-Za-z0-9+/=_.-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 40),
+WEAK = [("key", r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 40),
         ("endpoint", r"https?://[A-Za-z0-9.:-]+|[a-z0-9.-]+\.(?:amazonaws|googleapis)\.com", 8)]
 # How far apart, in characters, the parts of one credential may lie.
 SCOPE = 300

@@ -161,6 +161,17 @@ def test_secrets_need_their_complement(spark, docs):
     assert secret_scan.secret_report(docs).count() == len(ROWS)
 
 
+def test_secrets_in_environment_files(spark):
+    # Made-up credentials.
+    key, access = "Ab1" * 13 + "x", "AKIA" + "B" * 16
+    pair = f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n"
+    rows = [(1, pair), (2, f"{pair}URL=https://files.example.com"), (3, f"{access} secret={key}"), (4, f"KEY={key}")]
+    found = {r.doc_id: r.spans for r in secret_scan.secret_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == "access:18:38,key:61:101"
+    assert found[2] == "access:18:38,key:61:101,endpoint:106:131"
+    assert found[3] == "access:0:20,assign:21:68" and found[4] == ""
+
+
 def test_personal_data_keeps_source_positions(docs):
     text = "ünlike jo (at) mail (dot) example (dot) org or +1 555 010 9999"
     plain, hidden = personal_data.personal_spans(text)
