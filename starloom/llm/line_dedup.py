@@ -156,10 +156,24 @@ class LineIndex:
             merged = lines.select("key", "n_docs", "keeper")
         else:
             merged = merged.unionByName(lines.where("not seen").select("key", "n_docs", "keeper"))
-        filters = asked.where("shard is not null and cells is not null").select("shard", "cells")
-        index = LineIndex(self.references.unionByName(new), merged, filters)
-        full = asked.where("shard is not null and cells is null").select("shard")
-        return index if self.is_empty() else index.refilled(full)
+        filters = asked.where("shard is not null").select("shard", "cells")
+        if self.is_empty():
+            return LineIndex(self.references.unionByName(new), merged, filters)
+
+        def admit(missed: pa.Table, known: pa.Table) -> pa.Table:
+            cells = known["cells"][0].as_py()
+            if cells and missed.num_rows:
+                held = CuckooFilter(np.frombuffer(cells, np.uint16).copy())
+                keys = np.unique(np.frombuffer(b"".join(missed["key"].to_pylist()), np.uint64)[::2])
+                cells = held.cells.tobytes() if held.add(keys) else None
+            return pa.table({"shard": known["shard"][:1], "cells": pa.array([cells], pa.binary())})
+
+        # A new line that shares the mark of another looks known. It needs a mark of its own, to outlast the other.
+        missed = lines.where("seen").join(self.counts, "key", "left_anti").select("key", shard_of().alias("shard"))
+        filters = stored(missed.groupBy("shard").cogroup(filters.groupBy("shard"))
+                         .applyInArrow(admit, "shard int, cells binary"), "filters")
+        index = LineIndex(self.references.unionByName(new), merged, filters.where("cells is not null"))
+        return index.refilled(filters.where("cells is null").select("shard"))
 
     def is_empty(self) -> bool:
         return self.filters.isEmpty()

@@ -107,6 +107,21 @@ def test_shared_lines_stay_once_and_documents_can_be_taken_back(spark, docs, non
     assert line_dedup.deduplicated_lines(none).count() == 0
 
 
+def test_lines_that_share_a_mark_can_be_taken_back_alone(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARDS", 1)
+    held = {}
+    for i in range(100_000):
+        line = f"one of many different lines {i}"
+        key = int.from_bytes(line_dedup.line_key(line.encode())[:8], "little")
+        other = held.setdefault((key >> 48, key % 16), line)
+        if other != line:
+            break
+    docs = lambda *rows: spark.createDataFrame(rows, "doc_id long, text string")
+    index = line_dedup.LineIndex.empty(spark).insert(docs((1, other))).insert(docs((2, line)))
+    index = index.remove(spark.createDataFrame([(1,)], "doc_id long")).insert(docs((3, line), (4, line)))
+    assert [(r.n_docs, r.keeper) for r in index.counts.collect()] == [(3, 4)]
+
+
 def test_tokens_and_packing_equal_the_tokenizer_library(docs, none):
     path = bpe.vocabulary_path()
     library = Tokenizer.from_file(path)
