@@ -24,9 +24,12 @@ def measured(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, feed_dir: str) -> DataFrame:
-    """Drop documents that are in no known language."""
+    """Drop documents that are in no known language; if none is known, those without a letter."""
+    model = language.fit_on(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), utf8())
-    return (language.identified(rows, language.fit_on(docs))
+    return (language.identified(rows, model)
             .where(F.col("lang_pred") != language.UNKNOWN).where(F.col("score") >= LEAST_SCORE).select("row.*"))
 
 

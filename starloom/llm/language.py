@@ -121,6 +121,8 @@ class LanguageModel:
 
     def predict(self, texts: list[bytes | None]) -> tuple[list[str], list[float]]:
         """The language of each text and the share of its words, by probability, that belong to it."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         split = [(t or b"").split() for t in texts]
         distinct = {w for words in split for w in words}
         if new := [w for w in distinct if w not in self.cache]:
@@ -154,7 +156,7 @@ def fit(samples: list[tuple[str, list[bytes]]]) -> LanguageModel:
         cores = [c for w in words if (c := w.strip(PUNCTUATION).decode().lower()) and any(map(str.isalpha, c))]
         pieces += [(languages.index(lang), cores[i:i + 30]) for i in range(0, len(cores), 30)]
     if not pieces:
-        return model
+        return LanguageModel([], model.weights, model.transitions)
     order = rng.permutation(len(pieces))
     lengths = np.array([sum(len(pieces[i][1]) for i in order[k:k + 4]) for k in range(0, len(order), 4)])
     gold = np.concatenate([np.full(len(pieces[i][1]), pieces[i][0]) for i in order])

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starloom.llm import (bpe, language, licences, line_dedup, near_duplicates, packing, personal_data, quality,
                           secret_scan)
 from starloom.llm.tables import likely_wanted
@@ -240,6 +241,14 @@ def test_languages_of_held_out_documents(spark, sf001, docs, none):
     assert language.languages(none).count() == 0
 
 
+def test_without_labels_no_language_is_known(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {(r.lang_pred, r.score) for r in language.languages(unlabelled).collect()} == {("und", 0.0)}
+    kept = corpus_pipeline.keep_languages(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(i for i, t, _ in ROWS if any(map(str.isalpha, t or "")))
+
+
 def test_prefilter_keeps_every_wanted_row(spark):
     rows = spark.range(-500, 20_000).withColumnRenamed("id", "key")
     wanted = spark.range(-500, 20_000, 37)
