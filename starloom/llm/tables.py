@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
-               "string": pa.string(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+               "string": pa.string(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
+               "array<string>": pa.list_(pa.string())}
 # Rows that a Python worker holds as objects at a time.
 SLICE_ROWS = 500
 # Bits that mark wanted keys: at most 524,288 rows of 64 bits are broadcast, some 20 MB.

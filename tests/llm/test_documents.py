@@ -231,6 +231,32 @@ def test_licences(docs):
     assert found[15].license == "MIT" and found[5].licenses == []
 
 
+def test_full_licence_texts(spark):
+    holder = "Copyright (c) 2020 Somebody Made Up\nAll rights reserved.\n\n"
+    texts = [(name, text) for name, text in licences.known_wordings() if len(text) > 5000]
+    assert {name for name, _ in texts} == {*licences.LONG}
+    texts += [("MIT", holder + licences.MIT), ("BSD-2-Clause", holder + licences.BSD_2),
+              ("BSD-3-Clause", holder + licences.BSD_3.replace("the copyright holder nor", "Somebody nor"))]
+    comment = lambda text: "# tool.py: a made-up file\n#\n" + "\n".join(f"# {line}" for line in text.split("\n")) + "\nimport os\n"
+    rows = [(i, text) for i, (_, text) in enumerate(texts)] + [(-1 - i, comment(text)) for i, (_, text) in enumerate(texts)]
+    found = {r.doc_id: r for r in licences.licence_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (name, _) in enumerate(texts):
+        assert (found[i].license, found[i].licenses) == (name, [name])
+        assert (found[-1 - i].license, found[-1 - i].licenses) == (None, [name])
+
+
+def test_licence_headers_and_own_wordings(spark):
+    header = """/* Frob is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU Lesser General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version. */"""
+    docs = spark.createDataFrame([(1, header), (2, licences.APACHE_HEADER), (3, "Do as you like!")], "doc_id long, text string")
+    found = {r.doc_id: (r.license, r.licenses) for r in licences.licence_scan(docs).collect()}
+    assert found == {1: (None, ["LGPL-3.0"]), 2: ("Apache-2.0", ["Apache-2.0"]), 3: (None, [])}
+    own = {r.doc_id: r.license for r in licences.licence_scan(docs, [("Own", "do as you like")]).collect()}
+    assert own == {1: None, 2: None, 3: "Own"}
+
+
 def test_languages_of_held_out_documents(spark, sf001, docs, none):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     right = (language.languages(table).where("held_out").join(table.select("doc_id", "lang"), "doc_id")
