@@ -35,7 +35,7 @@ def features(word: bytes) -> list[int]:
     """Hashed affixes, letter groups and identity of a word in lower case."""
     held = b"<" + word + b">"
     parts = [word, held[:2], held[:3], held[:4], held[-2:], held[-3:], held[-4:]]
-    parts += [held[i:i + 3] for i in range(1, min(len(held) - 3, 9))]
+    parts += [held[i:i + 3] for i in range(1, len(held) - 3)]
     return [zlib.crc32(part, i if i < 7 else 7) % FEATURES for i, part in enumerate(parts)]
 
 

@@ -275,6 +275,15 @@ def test_without_labels_no_language_is_known(spark, docs):
     assert Counter(r.doc_id for r in kept.collect()) == Counter(i for i, t, _ in ROWS if any(map(str.isalpha, t or "")))
 
 
+def test_unbroken_text_is_read_to_its_end():
+    # Made-up languages whose words differ in the middle alone, far from both ends.
+    rng = random.Random(6)
+    run = lambda letters: ("same" * 5 + "".join(rng.choice(letters) for _ in range(30)) + "same" * 2).encode()
+    letters = {"aa": "bcdfg", "bb": "hjklp"}
+    model = language.fit([(lang, [run(some) for _ in range(30)]) for lang, some in letters.items() for _ in range(5)])
+    assert all(model.predict([run(some)])[0] == [lang] for lang, some in letters.items() for _ in range(20))
+
+
 def test_prefilter_keeps_every_wanted_row(spark):
     rows = spark.range(-500, 20_000).withColumnRenamed("id", "key")
     wanted = spark.range(-500, 20_000, 37)
