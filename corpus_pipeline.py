@@ -14,6 +14,9 @@ from starloom.llm.tables import stored, utf8
 
 # A document without a language that explains this share of its words is noise.
 LEAST_SCORE = 0.3
+# The score only weighs the known languages against each other. Random letters have less than this share of known
+# affixes, letter groups and words (at most 0.3), and documents in a known language have more (at least 0.65).
+LEAST_KNOWN = 0.5
 
 
 def measured(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -30,7 +33,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, feed_dir: str) -> DataF
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), utf8())
     return (language.identified(rows, model)
-            .where(F.col("lang_pred") != language.UNKNOWN).where(F.col("score") >= LEAST_SCORE).select("row.*"))
+            .where(F.col("lang_pred") != language.UNKNOWN).where(F.col("score") >= LEAST_SCORE)
+            .where(F.col("known") >= LEAST_KNOWN).select("row.*"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, feed_dir: str) -> DataFrame:

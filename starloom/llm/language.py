@@ -36,7 +36,7 @@ def features(word: bytes) -> list[int]:
     held = b"<" + word + b">"
     parts = [word, held[:2], held[:3], held[:4], held[-2:], held[-3:], held[-4:]]
     parts += [held[i:i + 3] for i in range(1, len(held) - 3)]
-    return [zlib.crc32(part, i if i < 7 else 7) % FEATURES for i, part in enumerate(parts)]
+    return [zlib.crc32(part, i if i < 7 else 7) for i, part in enumerate(parts)]
 
 
 def messages(transitions: np.ndarray, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -88,6 +88,8 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    # Sorted hashes of the features that the model has learned from.
+    seen: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     cache: dict = field(default_factory=dict)
     table: np.ndarray | None = None
     used: int = 0
@@ -96,11 +98,14 @@ class LanguageModel:
         return {**self.__dict__, "cache": {}, "table": None}
 
     def learn(self, words: list[bytes]) -> None:
-        """Score words that aren't cached yet. Words without a letter get a row of zeros."""
+        """Score words that aren't cached yet: by language, and last the share of known features.
+
+        Words without a letter get a row of zeros.
+        """
         if self.table is None or len(self.cache) + len(words) > CACHED_WORDS:
             self.cache.clear()
             self.used = 0
-            self.table = np.zeros((CACHED_WORDS + len(words) + 1, len(self.languages)), np.float32)
+            self.table = np.zeros((CACHED_WORDS + len(words) + 1, len(self.languages) + 1), np.float32)
         flat, starts, rows = [], [], []
         for word in words:
             core = word.strip(PUNCTUATION).lower()
@@ -117,12 +122,18 @@ class LanguageModel:
                 self.cache[core] = row
             self.cache[word] = row
         if flat:
-            self.table[rows] = np.add.reduceat(self.weights[flat], starts, axis=0)
+            flat = np.array(flat)
+            known = self.seen[np.searchsorted(self.seen, flat).clip(max=len(self.seen) - 1)] == flat
+            self.table[rows, :-1] = np.add.reduceat(self.weights[flat % FEATURES], starts, axis=0)
+            self.table[rows, -1] = np.add.reduceat(known.astype(float), starts) / np.diff([*starts, len(flat)])
+
+    def predict(self, texts: list[bytes | None]) -> tuple[list[str], list[float], list[float]]:
+        """The language of each text, the share of its words, by probability, that belong to it, and how known they are.
 
-    def predict(self, texts: list[bytes | None]) -> tuple[list[str], list[float]]:
-        """The language of each text and the share of its words, by probability, that belong to it."""
+        The last is the mean share of a word's features that the model has learned from.
+        """
         if not self.languages:
-            return [UNKNOWN] * len(texts), [0.0] * len(texts)
+            return [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
         split = [(t or b"").split() for t in texts]
         distinct = {w for words in split for w in words}
         if new := [w for w in distinct if w not in self.cache]:
@@ -132,14 +143,15 @@ class LanguageModel:
         rows = [np.fromiter(map(self.cache.__getitem__, words), np.int64, len(words)) for words in split]
         rows = [r[r > 0] for r in rows]
         lengths = np.array([len(r) for r in rows])
-        names, shares = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        names, shares, known = [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
         if lengths.sum():
-            chance = messages(self.transitions, self.table[np.concatenate(rows)].astype(float), lengths)
+            words = self.table[np.concatenate(rows)].astype(float)
+            chance = np.column_stack([messages(self.transitions, words[:, :-1], lengths), words[:, -1]])
             some = np.flatnonzero(lengths)
             sums = np.add.reduceat(chance, (np.cumsum(lengths) - lengths)[some], axis=0) / lengths[some, None]
-            for i, share in zip(some, sums, strict=True):
-                names[i], shares[i] = self.languages[int(share.argmax())], min(1.0, float(share.max()))
-        return names, shares
+            for i, (*share, part) in zip(some, sums.tolist(), strict=True):
+                names[i], shares[i], known[i] = self.languages[share.index(max(share))], min(1.0, max(share)), part
+        return names, shares, known
 
 
 def fit(samples: list[tuple[str, list[bytes]]]) -> LanguageModel:
@@ -162,6 +174,8 @@ def fit(samples: list[tuple[str, list[bytes]]]) -> LanguageModel:
     gold = np.concatenate([np.full(len(pieces[i][1]), pieces[i][0]) for i in order])
     found = [features(w.encode()) for i in order for w in pieces[i][1]]
     flat, sizes = np.concatenate(found), np.array([len(f) for f in found])
+    model.seen = np.unique(flat)
+    flat %= FEATURES
     word, starts = np.repeat(np.arange(len(found)), sizes), np.cumsum(sizes) - sizes
     target = np.eye(count)[gold]
     inside = np.ones(len(gold), bool)
@@ -198,13 +212,13 @@ def fit_on(docs: DataFrame) -> LanguageModel:
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """docs, its text as UTF-8 bytes last, with lang_pred and score in place of that column."""
+    """docs, its text as UTF-8 bytes last, with lang_pred, score and known in place of that column."""
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
         return lambda texts: list(worker_model(shipped).predict(texts))
 
-    return map_texts(docs, make, "lang_pred string, score double")
+    return map_texts(docs, make, "lang_pred string, score double, known double")
 
 
 @functools.lru_cache(maxsize=1)
@@ -220,4 +234,4 @@ def languages(docs: DataFrame) -> DataFrame:
     null or has no letter is "und" with score 0, as are all texts when no
     document has a language to learn from.
     """
-    return identified(docs.select("doc_id", held_out().alias("held_out"), utf8()), fit_on(docs))
+    return identified(docs.select("doc_id", held_out().alias("held_out"), utf8()), fit_on(docs)).drop("known")

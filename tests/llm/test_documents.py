@@ -275,6 +275,17 @@ def test_without_labels_no_language_is_known(spark, docs):
     assert Counter(r.doc_id for r in kept.collect()) == Counter(i for i, t, _ in ROWS if any(map(str.isalpha, t or "")))
 
 
+def test_noise_is_no_language(spark, sf001):
+    rng = random.Random(7)
+    noise = [" ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 10))) for _ in range(60))
+             for _ in range(50)]
+    clean = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    table = clean.unionByName(spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(noise)], clean.schema))
+    kept = corpus_pipeline.keep_languages(spark, table, "")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() == clean.where(F.col("text").rlike(r"\p{L}")).count()
+
+
 def test_unbroken_text_is_read_to_its_end():
     # Made-up languages whose words differ in the middle alone, far from both ends.
     rng = random.Random(6)
