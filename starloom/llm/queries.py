@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (bpe, language, licences, line_dedup, near_duplicates, packing, personal_data, quality,
-                          secret_scan, vector_search)
+from starloom.llm import (bpe, decontamination, language, licences, line_dedup, near_duplicates, packing, personal_data,
+                          quality, resampling, secret_scan, vector_search)
 
 
 def documents(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -68,3 +68,16 @@ def nearest_vectors(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Find the 20 nearest vectors of every twentieth one."""
     vectors = spark.read.parquet(f"{feed_dir}/embeddings.parquet")
     return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def target_draw(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark's texts and draw the most important ones."""
+    return resampling.importance(documents(spark, feed_dir), spark.read.parquet(f"{feed_dir}/benchmark.parquet"))
+
+
+def benchmark_passages(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Count the words of each document that repeat passages of the benchmark, with a digest of the items repeated."""
+    found = decontamination.contamination(documents(spark, feed_dir), spark.read.parquet(f"{feed_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "longest_match")

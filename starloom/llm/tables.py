@@ -8,12 +8,15 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
                "string": pa.string(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
                "array<string>": pa.list_(pa.string())}
 # Rows that a Python worker holds as objects at a time.
 SLICE_ROWS = 500
+# ASCII letters in lower case and digits stay; all other ASCII characters part words.
+PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 # Bits that mark wanted keys: at most 524,288 rows of 64 bits are broadcast, some 20 MB.
 MARK_BITS = 2**25
 
@@ -54,6 +57,22 @@ def likely_wanted(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(marks), found, "left_semi")
 
 
+def quoted(name: str) -> str:
+    """A column name as it stands in a schema text, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def ddl_type(kind: T.DataType) -> str:
+    """A type as a schema text, with the names of nested columns quoted."""
+    if isinstance(kind, T.StructType):
+        return "struct<" + ", ".join(f"{quoted(f.name)}: {ddl_type(f.dataType)}" for f in kind.fields) + ">"
+    if isinstance(kind, T.ArrayType):
+        return f"array<{ddl_type(kind.elementType)}>"
+    if isinstance(kind, T.MapType):
+        return f"map<{ddl_type(kind.keyType)}, {ddl_type(kind.valueType)}>"
+    return kind.simpleString()
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a plain "name type, name type" column list."""
     return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (c.split() for c in ddl.split(", "))])
@@ -64,25 +83,32 @@ def utf8(column: str = "text") -> Column:
     return F.col(column).cast("binary")
 
 
-def map_texts(df: DataFrame, make: Callable[[], Callable[[list], list]], ddl: str) -> DataFrame:
-    """Add columns computed from the last column, and drop that column.
+def plain_words(text: bytes | None) -> list[bytes]:
+    """Words of ASCII letters, digits and all characters beyond ASCII, with A-Z in lower case."""
+    return (text or b"").translate(PLAIN).split()
+
+
+def map_texts(df: DataFrame, make: Callable[[], Callable[[list], list]], ddl: str, keep: bool = False,
+              rows: int = SLICE_ROWS) -> DataFrame:
+    """Add columns computed from the last column, and drop that column unless it is to be kept.
 
-    make() is called once in each task and returns a function from a list of
-    texts (bytes, or None) to one list for each column named in ddl. All other
-    columns pass through as they are.
+    make() is called once in each task and returns a function from a list of up
+    to ``rows`` texts (bytes, or None) to one list for each column named in ddl.
+    All other columns pass through as they are.
     """
-    spare = df.columns[:-1]
+    fields = df.schema.fields if keep else df.schema.fields[:-1]
     added = arrow_schema(ddl)
-    kept_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields[:-1])
+    kept_ddl = ", ".join(f"{quoted(f.name)} {ddl_type(f.dataType)}" for f in fields)
+    names = [*[f.name for f in fields], *added.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
-                columns = work(part.column(part.num_columns - 1).to_pylist())
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                columns = work(part.column(part.num_columns - 1).cast(pa.binary()).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    part.columns[:-1] + [pa.array(c, f.type) for c, f in zip(columns, added, strict=True)],
-                    names=[*spare, *added.names])
+                    part.columns[:len(fields)] + [pa.array(c, f.type) for c, f in zip(columns, added, strict=True)],
+                    names=names)
 
-    return df.mapInArrow(run, f"{kept_ddl}, {ddl}" if spare else ddl)
+    return df.mapInArrow(run, f"{kept_ddl}, {ddl}" if fields else ddl)
