@@ -11,7 +11,6 @@ cache of bounded size.
 from __future__ import annotations
 
 import codecs
-import functools
 import hashlib
 import json
 import os
@@ -23,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starloom.llm.tables import map_texts, utf8
+from starloom.llm.tables import map_texts, utf8, worker_shared
 
 WORD_END = "</w>"
 CACHED_WORDS = 400_000
@@ -206,10 +205,9 @@ class Decoder:
         return self.utf8.decode(b"", True)
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """One encoder for each vocabulary file and Python worker, so that tasks share its cache."""
-    return Encoder(path)
+    return worker_shared(f"encoder {path}", lambda: Encoder(path))
 
 
 def vocabulary_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:

@@ -9,7 +9,6 @@ one that most of its words belong to.
 
 from __future__ import annotations
 
-import functools
 import zlib
 from dataclasses import dataclass, field
 
@@ -20,10 +19,12 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import map_texts, utf8
 
 # Bounds of the sample that the model is fitted on: documents of each language, and words of each.
-FIT_DOCS = 300
+FIT_DOCS = 400
 FIT_WORDS = 90
+# A document's words are taken in pieces of so many, from all over its text.
+PIECE = 30
 FEATURES = 1 << 16
-STEPS = 25
+STEPS = 40
 CACHED_WORDS = 400_000
 # Words that are labelled in one run of steps; messages between such blocks keep the result exact.
 BLOCK = 64
@@ -206,25 +207,25 @@ def fit_on(docs: DataFrame) -> LanguageModel:
     if not counts:
         return fit([])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, FIT_DOCS / n))])[F.col("lang")]
-    words = F.slice(F.split("text", r"\s+", FIT_WORDS + 1), 1, FIT_WORDS)
-    rows = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("lang", words).collect()
+    count = FIT_WORDS // PIECE
+    spot = (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1000)) / 1000).alias("spot")
+    piece = lambda k: F.slice("words", (F.floor((F.size("words") - PIECE) * (F.col("spot") + k) / count) + 1).cast("int"), PIECE)
+    words = (F.when(F.size("words") <= FIT_WORDS, F.col("words")).otherwise(F.concat(*[piece(k) for k in range(count)]))
+             .alias("words"))
+    rows = (labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+            .select("lang", F.split("text", r"\s+").alias("words"), spot).select("lang", words).collect())
     return fit([(lang, [w.encode() for w in found]) for lang, found in sorted(map(tuple, rows)) if lang])
 
 
-def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """docs, its text as UTF-8 bytes last, with lang_pred, score and known in place of that column."""
+def identified(docs: DataFrame, model: LanguageModel, keep: bool = False) -> DataFrame:
+    """docs, its text last, with lang_pred, score and known in place of that column, or after it if it is to be kept."""
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        return lambda texts: list(worker_model(shipped).predict(texts))
+        # A worker keeps a broadcast value, and with it the model's cache, as long as tasks use it.
+        return lambda texts: list(shipped.value.predict(texts))
 
-    return map_texts(docs, make, "lang_pred string, score double, known double")
-
-
-@functools.lru_cache(maxsize=1)
-def worker_model(shipped) -> LanguageModel:
-    """One model for each Python worker, so that tasks share its cache."""
-    return shipped.value
+    return map_texts(docs, make, "lang_pred string, score double, known double", keep)
 
 
 def languages(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.tables import map_texts, stored, utf8
+from starloom.llm.tables import fields_of, map_texts, stored, utf8
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -242,7 +242,7 @@ def without_repeats(docs: DataFrame, index: LineIndex) -> DataFrame:
 
     lost = F.coalesce(F.expr("aggregate(lost, cast('' as binary), (all, key) -> concat(all, key))"), F.lit(b""))
     size = F.unhex(F.lpad(F.hex(F.length("lost")), 8, "0"))
-    source = F.struct(*[c for c in docs.columns if c != "text"]).alias("source")
+    source = F.struct(*fields_of(docs, "text")).alias("source")
     rows = (docs.select("doc_id", source, utf8()).join(index.repeats(), "doc_id", "left").withColumn("lost", lost)
             .select("source", F.concat(size, F.col("lost"), F.coalesce("text", F.lit(b""))).alias("row")))
     return (map_texts(rows, make, "kept binary, n_lines long, n_dropped long")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.graph import components
-from starloom.llm.tables import likely_wanted, map_texts, stored, utf8
+from starloom.llm.tables import likely_wanted, map_texts, stored, utf8, worker_shared
 
 HASHES = 128
 # Hashes in the prefix that candidates share; each tree starts at another one. Two texts with 80%
@@ -49,16 +49,13 @@ class WordHashes(dict):
         return value
 
 
-WORD_HASHES = WordHashes()
-
-
 def shingles(text: bytes | None, words_each: int) -> np.ndarray:
     """Sorted hashes of a text's distinct word shingles, with A-Z in lower case.
 
     Fewer words than a shingle has count as one shingle; no words give none.
     """
     words = (text or b"").lower().split()
-    hashes = np.fromiter(map(WORD_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(worker_shared("word hashes", WordHashes).__getitem__, words), np.uint64, len(words))
     if not len(hashes):
         return hashes
     size = min(words_each, len(hashes))

@@ -10,7 +10,6 @@ then dealt to the pieces by their rank within their class, as joins.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import zlib
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.tables import map_texts, stored, utf8
+from starloom.llm.tables import map_texts, stored, utf8, worker_shared
 
 SEQUENCE_TOKENS = 4096
 CLASS_TOKENS = 16
@@ -32,8 +31,10 @@ WORD_END = "</w>"
 PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,;:!?]*)")
 # Pieces of one class that are numbered together in one task.
 RANKED_TOGETHER = 5_000
-# The linear program ends once no pattern can improve it by more than this share.
+# The linear program ends once its solution is proven to be within this share of the best.
 GAP = 0.002
+# Weight of the best prices so far when new patterns are priced. Without it, prices jump about and hardly improve.
+CALM = 0.8
 
 
 class WordIds(dict):
@@ -77,9 +78,8 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, words))
 
 
-@functools.lru_cache(maxsize=2)
 def word_ids(path: str) -> WordIds:
-    return WordIds(path)
+    return worker_shared(f"word ids {path}", lambda: WordIds(path))
 
 
 def price(values: np.ndarray, capacity: int) -> tuple[float, Counter]:
@@ -98,24 +98,35 @@ def price(values: np.ndarray, capacity: int) -> tuple[float, Counter]:
 
 
 def patterns(demand: dict[int, int], capacity: int) -> list[tuple[Counter, int]]:
-    """Patterns and how often to use each, so that every piece of every class has a place."""
+    """Patterns and how often to use each, so that every piece of every class has a place.
+
+    Prices divided by the worth of the best pattern under them give a lower bound
+    for the number of sequences. The search ends only when the solution meets it.
+    """
     sizes = sorted(demand)
     if not sizes:
         return []
     row = {s: i for i, s in enumerate(sizes)}
     need = np.array([demand[s] for s in sizes], float)
+    # Slightly uneven amounts never tie, so that every step makes progress.
+    need *= 1 + 1e-7 * np.random.default_rng(3).random(len(sizes))
     basis = [Counter({s: capacity // s}) for s in sizes]
     inverse = np.diag([1 / (capacity // s) for s in sizes])
     amounts = inverse @ need
-    for _ in range(20 * len(sizes)):
-        duals = inverse.sum(axis=0)
-        values = np.full(capacity + 1, -1.0)
-        values[0], values[sizes] = 0, duals
-        values[1] = max(values[1], 0)  # room may stay empty
-        worth, pattern = price(values, capacity)
-        if worth <= 1 + GAP:
+    bound, calm = 0.0, None
+    while (duals := inverse.sum(axis=0)) @ need > bound * (1 + GAP):
+        for prices in (duals if calm is None else CALM * calm + (1 - CALM) * duals, duals):
+            values = np.full(capacity + 1, -1.0)
+            values[sizes] = np.maximum(prices, 0)
+            values[0], values[1] = 0, max(values[1], 0)  # room may stay empty
+            worth, pattern = price(values, capacity)
+            pattern = Counter({s: n for s, n in pattern.items() if s in row})
+            if (found := np.maximum(prices, 0) @ need / worth) > bound:
+                bound, calm = found, prices / worth
+            if sum(duals[row[s]] * n for s, n in pattern.items()) > 1 + 1e-9:
+                break
+        else:
             break
-        pattern = Counter({s: n for s, n in pattern.items() if s in row})
         column = np.zeros(len(sizes))
         for s, n in pattern.items():
             column[row[s]] = n
@@ -200,7 +211,7 @@ def pack(docs: DataFrame, vocabulary: str) -> DataFrame:
               .select("size", "part", (F.sum("n").over(Window.partitionBy("size").orderBy("part")) - F.col("n"))
                       .alias("before")))
     ranked = (grouped.withColumn("rank", F.row_number().over(
-                  Window.partitionBy("size", "part").orderBy("doc_id", "start")) - 1)
+                  Window.partitionBy("size", "part").orderBy("doc_id", "start", "length", "ids_crc32")) - 1)
               .join(before, ["size", "part"])
               .withColumn("rank", F.col("rank") + F.col("before")))
     turn = F.col("rank") - F.col("low")

@@ -12,10 +12,11 @@ import hashlib
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from starloom.llm.tables import map_texts, utf8
+from starloom.llm.tables import fields_of, map_texts, utf8
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -30,10 +31,12 @@ DIGIT_OF = {word: str(n) for n, word in enumerate(DIGIT_WORDS)} | {"oh": "0", "p
 # Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = dict(zip("аеорсухіјѕԁոАВЕКМНОРСТХοαν", "aeopcyxijsdnABEKMHOPCTXoav", strict=True))
 WORD = "|".join([*DIGIT_WORDS, "oh"])
+# Letters beyond ASCII that match an ASCII one when case is ignored.
+SAME_LETTER = str.maketrans("\u017f\u0131\u0130", "sii")
 # Number words count as digits beside figures or each other; whether they make up a number is for the detectors to say.
 DISGUISE = re.compile(
-    r"(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot |\s*[\[({<]\s*dot))|\s*[\[({<]\s*@\s*[\])}>]\s*)"
-    r"|(?P<dot>\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
+    r"(?P<at>[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot |\s*[\[({<]\s*dot)))"
+    r"|(?P<dot>[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
     rf"|(?P<digits>\b(?:plus[ -]+)?(?:{WORD})(?:[ ,-]+(?:{WORD}))+\b|\bplus[ -]+(?=[0-9])"
     rf"|(?<=[0-9)][ -])(?:{WORD})\b|\b(?:plus[ -]+)?(?:{WORD})(?=[ -]\(?[0-9]))"
     rf"|(?P<letter>[{''.join(LOOKALIKES)}！-～])", re.IGNORECASE)
@@ -87,14 +90,17 @@ def reveal(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
             here += len(piece)
 
     for m in DISGUISE.finditer(text):
-        put(text[last:m.start()], last, m.start())
-        found = m[0]
+        found, start = m[0], m.start()
+        if found[0] in "[({<":
+            # White space before a bracketed disguise belongs to it.
+            start = last + len(text[last:start].rstrip())
+        put(text[last:start], last, start)
         if m.lastgroup == "digits":
             for word in re.finditer("[a-z]+", found, re.IGNORECASE):
-                put(DIGIT_OF[word[0].lower()], m.start() + word.start(), m.start() + word.end())
+                put(DIGIT_OF[word[0].translate(SAME_LETTER).lower()], start + word.start(), start + word.end())
         else:
             letter = LOOKALIKES.get(found) or chr((ord(found[0]) - 0xFEE0) % 0x110000)
-            put({"at": "@", "dot": "."}.get(m.lastgroup, letter), *m.span())
+            put({"at": "@", "dot": "."}.get(m.lastgroup, letter), start, m.end())
         last = m.end()
     put(text[last:], last, len(text))
     return "".join(out), parts
@@ -115,11 +121,14 @@ def personal_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[in
     if not (HINT.search(text) or not text.isascii() and FOREIGN.search(text)):
         return plain, []
     shown, parts = reveal(text)
+    # How far plain spans reach that begin at or before each start.
+    starts, ends = zip(*sorted(s[1:] for s in plain), strict=True) if plain else ((), ())
+    reach = [0, *accumulate(ends, max)]
     hidden = []
     for kind, start, end in detect(shown):
         span = source_span(parts, start, end)
         # A plain span often is only the undisguised end of an identifier, so it hides nothing wider than itself.
-        if not any(a <= span[0] and span[1] <= b for _, a, b in plain):
+        if reach[bisect_right(starts, span[0])] < span[1]:
             hidden.append((kind, *span))
     return plain, hidden
 
@@ -132,6 +141,7 @@ def personal_report(docs: DataFrame) -> DataFrame:
     """Per row of docs: spans counted by kind, a digest of the undisguised ones, and all as text.
 
     Positions count characters, the end is exclusive. A null or empty text has none.
+    Rows that repeat a document are reported each.
     """
     def make():
         def work(texts: list) -> list:
@@ -161,5 +171,4 @@ def redacted(docs: DataFrame) -> DataFrame:
     def make():
         return lambda texts: [[None if t is None else redact(t.decode()) for t in texts]]
 
-    others = [c for c in docs.columns if c != "text"]
-    return map_texts(docs.select(*others, utf8()), make, "text string").select(*docs.columns)
+    return map_texts(docs.select(*fields_of(docs, "text"), utf8()), make, "text string").select(*fields_of(docs))

@@ -14,7 +14,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 # Kinds in the order of reports: name, pattern, least length of the match (of its value for assignments).
 STRONG = [("assign", ASSIGN, 6), ("access", r"AKIA[A-Z0-9]+", 20), ("hex", r"[0-9a-f]+", 24)]
 WEAK = [("key", r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 40),
-        ("endpoint", r"https?://[A-Za-z0-9.:-]+|[a-z0-9.-]+\.(?:amazonaws|googleapis)\.com", 8)]
+        # A host name is tried from its first letter only, which keeps long words linear.
+        ("endpoint", r"https?://[A-Za-z0-9.:-]+|(?<![a-z0-9.-])[a-z0-9.-]+\.(?:amazonaws|googleapis)\.com", 8)]
 # How far apart, in characters, the parts of one credential may lie.
 SCOPE = 300
 
@@ -80,7 +81,10 @@ def span_text(spans: Column) -> Column:
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
-    """Per row of docs: spans counted by kind, a digest of those that stand alone, and all as text."""
+    """Per row of docs: spans counted by kind, a digest of those that stand alone, and all as text.
+
+    A null or empty text has no span; rows that repeat a document are reported each.
+    """
     count = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long")
     base = F.filter("spans", lambda s: s["kind"] < len(STRONG))
     return secret_spans(docs).select(

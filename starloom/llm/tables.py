@@ -57,6 +57,11 @@ def likely_wanted(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(marks), found, "left_semi")
 
 
+def fields_of(df: DataFrame, without: str = "") -> list[Column]:
+    """A table's columns, whatever characters their names hold, except one."""
+    return [F.col(quoted(c)) for c in df.columns if c != without]
+
+
 def quoted(name: str) -> str:
     """A column name as it stands in a schema text, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
@@ -73,6 +78,20 @@ def ddl_type(kind: T.DataType) -> str:
     return kind.simpleString()
 
 
+_shared: dict = {}
+
+
+def worker_shared(name: str, make: Callable[[], object]) -> object:
+    """An object that the tasks of one Python worker share, such as a cache of words.
+
+    A worker holds one of them at a time: what an earlier stage left is freed.
+    """
+    if name not in _shared:
+        _shared.clear()
+        _shared[name] = make()
+    return _shared[name]
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a plain "name type, name type" column list."""
     return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (c.split() for c in ddl.split(", "))])
@@ -98,8 +117,9 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list], list]], ddl: st
     """
     fields = df.schema.fields if keep else df.schema.fields[:-1]
     added = arrow_schema(ddl)
-    kept_ddl = ", ".join(f"{quoted(f.name)} {ddl_type(f.dataType)}" for f in fields)
-    names = [*[f.name for f in fields], *added.names]
+    # Plain names on the way, since names with dots can't be passed to Python workers.
+    names = [*[f"c{i}" for i in range(len(fields))], *added.names]
+    kept_ddl = ", ".join(f"{name} {ddl_type(f.dataType)}" for name, f in zip(names, fields, strict=False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
@@ -111,4 +131,6 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list], list]], ddl: st
                     part.columns[:len(fields)] + [pa.array(c, f.type) for c, f in zip(columns, added, strict=True)],
                     names=names)
 
-    return df.mapInArrow(run, f"{kept_ddl}, {ddl}" if fields else ddl)
+    plain = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    return (plain.mapInArrow(run, f"{kept_ddl}, {ddl}" if fields else ddl)
+            .toDF(*[f.name for f in fields], *added.names))
