@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe, language, line_dedup, near_duplicates, packing, personal_data
-from starloom.llm.tables import stored, utf8
+from starloom.llm.tables import fields_of, quoted, stored
 
 # A document without a language that explains this share of its words is noise.
 LEAST_SCORE = 0.3
@@ -23,7 +23,7 @@ def measured(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Bring n_chars in line with the changed text, and the columns in their order."""
     if "n_chars" in columns:
         docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.select(*columns)
+    return docs.select(*map(quoted, columns))
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, feed_dir: str) -> DataFrame:
@@ -31,10 +31,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, feed_dir: str) -> DataF
     model = language.fit_on(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), utf8())
-    return (language.identified(rows, model)
+    # The other columns travel as one, whatever their names are.
+    rows = docs.select(F.struct(*fields_of(docs, "text")).alias("row"), "text")
+    return (language.identified(rows, model, keep=True)
             .where(F.col("lang_pred") != language.UNKNOWN).where(F.col("score") >= LEAST_SCORE)
-            .where(F.col("known") >= LEAST_KNOWN).select("row.*"))
+            .where(F.col("known") >= LEAST_KNOWN).select("row.*", "text").select(*fields_of(docs)))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, feed_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, feed_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, feed_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     copies = near_duplicates.near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*fields_of(docs))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, feed_dir: str) -> DataFrame:
