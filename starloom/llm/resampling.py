@@ -160,7 +160,8 @@ def importance(docs: DataFrame, target: DataFrame, percent: int = 5) -> DataFram
     share = (F.conv(F.substring(F.sha2(F.concat(F.lit(f"{SEED}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10)
              .cast("long") + 0.5) / 2**32
     noise = F.floor(-1000 * F.log(-F.log(share)))
-    scored = (weighed(docs, gains(docs, target)).withColumn("score", F.col("weight") + noise)
+    # Stored first, since sorting by ranges reads its input twice.
+    scored = (stored(weighed(docs, gains(docs, target)), "weights").withColumn("score", F.col("weight") + noise)
               .withColumn("able", F.coalesce((F.col("n_words") >= LEAST_WORDS) & F.col("score").isNotNull(), F.lit(False))))
     order = [F.desc("able"), F.desc("score"), F.asc("doc_id")]
     # Sorted ranges are numbered each on its own; only their sizes are added up in one place.
