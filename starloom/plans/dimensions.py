@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import (MISSING_REVIEW_DATE, OPEN_END_DATE, label_blank,
-                                         name_rank_key, run_timestamp, utc_date,
-                                         utc_timestamp)
+                                         name_rank_key, utc_timestamp)
 from starloom.operators.keys import dense_sequence, pick_greatest
+from starloom.plans.runs import DAILY, Runs
 from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_product_frame,
                                     stage_review_frame)
 
@@ -43,7 +43,7 @@ def category_values(staged_products: DataFrame) -> DataFrame:
             .groupBy("category_nm").agg(F.min("load_date").alias("first_date")))
 
 
-def load_category_dim_batch(staged_products: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def load_category_dim_batch(staged_products: DataFrame, existing: DataFrame | None = None, runs: Runs = DAILY) -> DataFrame:
     """Insert-only category dimension after a batch of staged products.
 
     New names are numbered after the current largest id, ordered by the date
@@ -55,8 +55,8 @@ def load_category_dim_batch(staged_products: DataFrame, existing: DataFrame | No
     new = dense_sequence(offered, "first_date", [F.col("category_nm")], "category_id",
                          _max_id(existing, "category_id"))
     new = new.select("category_id", "category_nm",
-                     run_timestamp("first_date").alias("add_td"),
-                     run_timestamp("first_date").alias("modified_td"))
+                     runs.stamp("first_date").alias("add_td"),
+                     runs.stamp("first_date").alias("modified_td"))
     return new if existing is None else existing.select(*CATEGORY_DIM_COLUMNS).unionByName(new)
 
 
@@ -80,14 +80,14 @@ def new_category_names(spark: SparkSession, feed_dir: str,
 
 # -- asin_dim ----------------------------------------------------------------------
 
-def match_categories(staged_products: DataFrame, category_dim: DataFrame) -> DataFrame:
+def match_categories(staged_products: DataFrame, category_dim: DataFrame, runs: Runs = DAILY) -> DataFrame:
     """Staged product rows whose category equals a dimension name exactly.
 
     A name only matches runs on or after the run that added it. The dimension
     is small; AQE turns this into a broadcast join from its runtime size.
     """
     dim = category_dim.select("category_id", F.col("category_nm").alias("categories"),
-                              utc_date("add_td").alias("_cat_date"))
+                              runs.of("add_td").alias("_cat_date"))
     return (staged_products.join(dim, "categories")
             .where(F.col("_cat_date") <= F.col("load_date")).drop("_cat_date"))
 
@@ -98,15 +98,15 @@ def product_rank() -> list:
 
 
 def load_product_dim_batch(staged_products: DataFrame, category_dim: DataFrame,
-                           existing: DataFrame | None = None) -> DataFrame:
+                           existing: DataFrame | None = None, runs: Runs = DAILY) -> DataFrame:
     """SCD1 product dimension after a batch: the last matching row of each asin wins."""
-    matched = match_categories(staged_products, category_dim)
+    matched = match_categories(staged_products, category_dim, runs)
     latest = pick_greatest(matched, ["asin"], product_rank(), ["title", "brand", "category_id"],
                            [F.min("load_date").alias("first_date"), F.max("load_date").alias("last_date")])
     delta = latest.select(
         F.col("asin").alias("asin_id"), F.col("title").alias("asin_nm"), F.col("brand").alias("brand_nm"),
-        "category_id", run_timestamp("first_date").alias("add_td"),
-        run_timestamp("last_date").alias("modified_td"))
+        "category_id", runs.stamp("first_date").alias("add_td"),
+        runs.stamp("last_date").alias("modified_td"))
     if existing is None:
         return delta
     return _scd1_merge(existing.select(*ASIN_DIM_COLUMNS), delta, "asin_id",
@@ -137,7 +137,7 @@ def load_product_dim(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # -- reviewer_dim ------------------------------------------------------------------
 
-def load_reviewer_dim_batch(staged_reviews: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def load_reviewer_dim_batch(staged_reviews: DataFrame, existing: DataFrame | None = None, runs: Runs = DAILY) -> DataFrame:
     """SCD1 reviewer dimension after a batch.
 
     Each run picks the name of the reviewer's latest-dated review in that run
@@ -151,7 +151,7 @@ def load_reviewer_dim_batch(staged_reviews: DataFrame, existing: DataFrame | Non
         [F.min("load_date").alias("first_date"), F.max("load_date").alias("last_date")])
     delta = picked.select(
         F.col("reviewerid").alias("reviewer_id"), F.col("reviewername").alias("reviewer_nm"),
-        run_timestamp("first_date").alias("add_td"), run_timestamp("last_date").alias("modified_td"))
+        runs.stamp("first_date").alias("add_td"), runs.stamp("last_date").alias("modified_td"))
     if existing is None:
         return delta
     return _scd1_merge(existing.select(*REVIEWER_DIM_COLUMNS), delta, "reviewer_id", ["reviewer_nm"])

@@ -19,11 +19,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.cleaning import default_zero, run_timestamp, unmatched_flag, utc_date, utc_timestamp
+from starloom.functions.cleaning import default_zero, unmatched_flag, utc_date, utc_timestamp
+from starloom.operators.asof import in_force
 from starloom.operators.constraints import constraint_violations
 from starloom.operators.keys import earliest, pick_greatest
 from starloom.operators.skew import join_splitting_hot_keys
 from starloom.plans.dimensions import CATEGORY_DIM_SQL, load_category_dim_batch, product_rank
+from starloom.plans.runs import DAILY, Runs
 from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_product_frame,
                                     stage_review_frame)
 
@@ -61,10 +63,8 @@ def product_as_of(pairs: DataFrame, staged_products: DataFrame, prune: bool = Fa
     if prune:
         asins = pairs.select("asin").distinct()
         staged_products = staged_products.join(asins, "asin", "left_semi")
-    versions = product_versions(staged_products).select(
-        "asin", F.col("load_date").alias("_v_date"), "odsaddtd", "brand", "title", "price", "categories")
-    candidates = pairs.join(versions, "asin").where(F.col("_v_date") <= F.col("run_date"))
-    return pick_greatest(candidates, ["asin", "run_date"], product_rank(), ["price", "categories"])
+    versions = product_versions(staged_products).withColumnRenamed("load_date", "run_date")
+    return in_force(pairs, versions, "asin", "run_date", ["price", "categories"])
 
 
 def category_ids(category_dim: DataFrame) -> DataFrame:
@@ -73,17 +73,14 @@ def category_ids(category_dim: DataFrame) -> DataFrame:
 
 
 def build_facts(candidates: DataFrame, staged_products: DataFrame, category_dim: DataFrame,
-                run_date_col: str = "load_date", stamp=None, prune: bool = False) -> DataFrame:
-    """Fact rows for candidate keys, enriched as of each key's run date.
-
-    ``stamp`` is the add/modified timestamp column (default: the run's 23:00).
-    """
-    cands = candidates.withColumn("run_date", F.col(run_date_col))
+                prune: bool = False, runs: Runs = DAILY) -> DataFrame:
+    """Fact rows for candidate keys, enriched as of each key's run."""
+    cands = candidates.withColumn("run_date", F.col("load_date"))
     pairs = cands.select("asin", "run_date").distinct()
     lookup = (product_as_of(pairs, staged_products, prune)
               .join(category_ids(category_dim), "categories", "left")
               .select("asin", "run_date", "price", "category_id", F.lit(True).alias("_found")))
-    stamp = run_timestamp("run_date") if stamp is None else stamp
+    stamp = runs.stamp("run_date")
     return (cands.join(lookup, ["asin", "run_date"], "left")
             .select(F.col("reviewerid").alias("reviewer_id"), F.col("asin").alias("asin_id"),
                     F.col("reviewdate").alias("review_dt"), "category_id",
@@ -95,7 +92,7 @@ def build_facts(candidates: DataFrame, staged_products: DataFrame, category_dim:
 
 def load_review_fact_batch(staged_reviews: DataFrame, staged_products: DataFrame,
                            category_dim: DataFrame, existing_keys: DataFrame | None = None,
-                           work_dir: str | None = None) -> DataFrame:
+                           work_dir: str | None = None, runs: Runs = DAILY) -> DataFrame:
     """New fact rows for a batch of staged reviews (one or many load dates).
 
     ``existing_keys`` holds (reviewer_id, asin_id, review_dt) already loaded;
@@ -117,7 +114,7 @@ def load_review_fact_batch(staged_reviews: DataFrame, staged_products: DataFrame
         batch_keys = cands.select(*FACT_KEY)
         already = loaded.join(batch_keys, FACT_KEY, "left_semi")
         cands = cands.join(already, FACT_KEY, "left_anti")
-    return build_facts(cands, staged_products, category_dim, prune=existing_keys is not None)
+    return build_facts(cands, staged_products, category_dim, prune=existing_keys is not None, runs=runs)
 
 
 def load_review_fact(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -246,8 +243,11 @@ k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reviewerid, asin,
 _PRODUCT_ORDER_SQL = ("p.odsaddtd DESC, p.brand DESC NULLS LAST, p.price DESC NULLS LAST, "
                       "p.title DESC NULLS LAST, p.categories DESC NULLS LAST")
 
-REVIEW_FACT_SQL = f"""
-WITH sr AS ({STAGED_REVIEWS_SQL}), sp AS ({STAGED_PRODUCTS_SQL}), cat AS ({CATEGORY_DIM_SQL}),
+
+def review_fact_sql(staged_reviews: str) -> str:
+    """The review fact over any selection of staged reviews."""
+    return f"""
+WITH sr AS ({staged_reviews}), sp AS ({STAGED_PRODUCTS_SQL}), cat AS ({CATEGORY_DIM_SQL}),
 {_FIRST_DELIVERY_SQL},
 look AS (SELECT k.reviewerid, k.asin, k.reviewdate, p.price, p.categories,
                 row_number() OVER (PARTITION BY k.reviewerid, k.asin, k.reviewdate
@@ -263,6 +263,9 @@ FROM k LEFT JOIN (SELECT * FROM look WHERE rn = 1) l
 LEFT JOIN cat c ON c.category_nm = l.categories
 """
 
+
+REVIEW_FACT_SQL = review_fact_sql(STAGED_REVIEWS_SQL)
+
 _LATEST_PRODUCT_SQL = f"""
 lp AS (SELECT * FROM (SELECT p.*, row_number() OVER (PARTITION BY p.asin ORDER BY {_PRODUCT_ORDER_SQL}) AS rn
                       FROM sp p) WHERE rn = 1)"""
