@@ -88,6 +88,40 @@ def band_versions(bands: DataFrame, category_dim: DataFrame) -> DataFrame:
                     F.coalesce("_next_ts", "run_ts").alias("modified_td")))
 
 
+BAND_SCHEMA = ("price_bucket_id int, price_bucket_nm string, category_id int, bucket_floor_am decimal(9,2), "
+               "bucket_ceiling_am decimal(9,2), effective_start_dt date, effective_end_dt date, active_in string, "
+               "add_td timestamp, modified_td timestamp")
+
+
+def merged_bands(dim: DataFrame, lines: DataFrame, categories: DataFrame, landed: dt.datetime) -> DataFrame:
+    """The band versions after one accepted file that landed at that moment.
+
+    The active version of every band in the file is closed the day before, and
+    one with the new bounds opened under the same id; new bands are numbered
+    after the largest id. All other versions stay as they are.
+    """
+    key, stamp = ["price_bucket_nm", "category_id"], F.lit(landed)
+    names = categories.select("category_id", trim_spaces("category_nm").alias("_name"))
+    new = (lines.join(names, trim_spaces("category") == F.col("_name"))
+           .select(trim_spaces("band").alias("price_bucket_nm"), "category_id",
+                   F.col("start_am").alias("bucket_floor_am"), F.col("end_am").alias("bucket_ceiling_am")))
+    closes = (F.col("active_in") == "Y") & F.col("_again").isNotNull()
+    after = dim.join(new.select(*key, F.lit(True).alias("_again")), key, "left").select(
+        "price_bucket_id", *key, "bucket_floor_am", "bucket_ceiling_am", "effective_start_dt",
+        F.when(closes, F.date_sub(utc_date(stamp), 1)).otherwise(F.col("effective_end_dt")).alias("effective_end_dt"),
+        F.when(closes, F.lit("N")).otherwise(F.col("active_in")).alias("active_in"), "add_td",
+        F.when(closes, stamp).otherwise(F.col("modified_td")).alias("modified_td"))
+    ids = dim.select(*key, "price_bucket_id").distinct()
+    largest = dim.agg(F.coalesce(F.max("price_bucket_id"), F.lit(0))).first()[0]
+    fresh = dense_sequence(new.join(ids, key, "left_anti").withColumn("_file", F.lit(1)), "_file",
+                           [F.col(c) for c in key], "price_bucket_id", largest).drop("_file")
+    opened = new.join(ids, key).unionByName(fresh).select(
+        "price_bucket_id", *key, "bucket_floor_am", "bucket_ceiling_am", utc_date(stamp).alias("effective_start_dt"),
+        F.lit(OPEN_END_DATE).alias("effective_end_dt"), F.lit("Y").alias("active_in"), stamp.alias("add_td"),
+        stamp.alias("modified_td"))
+    return after.unionByName(opened)
+
+
 def _band_dim(spark: SparkSession, feed_dir: str):
     products = stage_product_frame(spark, feed_dir)
     cats = load_category_dim_batch(products)

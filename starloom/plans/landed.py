@@ -10,6 +10,7 @@ rows only, and a load that stopped halfway is never seen.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,14 +84,17 @@ def judged_bands(lines: DataFrame) -> DataFrame:
     fields = F.split("line", r"\|", -1)
     text = lambda i: F.nullif(F.get(fields, F.lit(i)), F.lit(""))
     amount = lambda i: text(i).try_cast("decimal(9,2)")
-    bad = lambda i: text(i).isNotNull() & amount(i).isNull()
+    bad = lambda i: text(i).isNotNull() & text(i).try_cast("double").isNull()
+    # A number too large for the warehouse is no damage to its line, but can't be stored.
+    wide = lambda i: text(i).isNotNull() & amount(i).isNull()
     rows = lines_of(lines, "price_bands").where("line_no <> 1").select(
         "source_file", "line_no", "line", "delivered_at", ((F.size(fields) != 4) | bad(1) | bad(2)).alias("malformed"),
+        (wide(1) | wide(2)).alias("wide"), (text(1).try_cast("double") > text(2).try_cast("double")).alias("inverted"),
         text(0).alias("category"), amount(1).alias("start_am"), amount(2).alias("end_am"), text(3).alias("band"))
     same_key = Window.partitionBy("source_file", trim_spaces("category"), trim_spaces("band"))
     rule = (F.when(F.col("malformed"), "malformed")
             .when(F.count(F.when(~F.col("malformed"), 1)).over(same_key) > 1, "repeated_key")
-            .when(F.col("start_am") > F.col("end_am"), "inverted"))
+            .when(F.col("inverted"), "inverted").when(F.col("wide"), "out_of_range"))
     spoilt = F.max(F.coalesce(F.col("rule").isin("malformed", "repeated_key"), F.lit(False))).over(
         Window.partitionBy("source_file"))
     return (rows.withColumn("rule", rule).withColumn("spoilt", spoilt)
@@ -146,16 +150,16 @@ def quarantine_landed_lines(spark: SparkSession, feed_dir: str, target: str | No
     apply_runtime_conf(spark)
     target = target or f"{scratch_dir(spark, 'quarantine')}/lines"
     lines = spark.read.parquet(f"{feed_dir}/landed_lines.parquet")
-    for judge in JUDGES.values():
-        (judge(lines).where(F.col("rule").isNotNull()).select("source_file", "line_no", "line", "rule")
-         .write.mode("append").parquet(target))
+    kinds = [judge(lines).where(F.col("rule").isNotNull()).select("source_file", "line_no", "line", "rule")
+             for judge in JUDGES.values()]
+    reduce(DataFrame.unionByName, kinds).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
 # -- reference SQL (DuckDB, over the landed lines) ---------------------------------------
 
-_JUDGED_SQL = """
-l AS (SELECT source_file, line_no, line, split_part(source_file, '/', 1) AS kind FROM landed_lines
+JUDGED_SQL = """
+l AS (SELECT source_file, line_no, line, timezone('UTC', delivered_at) AS landed, split_part(source_file, '/', 1) AS kind FROM landed_lines
       WHERE trim(line) <> '' AND NOT (source_file LIKE 'price_bands/%' AND line_no = 1)),
 j AS (SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS doc
       FROM l WHERE kind <> 'price_bands'),
@@ -171,11 +175,13 @@ r AS (SELECT *, asin IS NULL OR (kind = 'reviews' AND reviewer IS NULL) AS no_id
              CASE kind WHEN 'reviews' THEN COALESCE(round_even(overall, 0) NOT BETWEEN -32768 AND 32767, false)
                        ELSE COALESCE(abs(price) >= 9999999.995, false) END AS wide FROM f),
 b0 AS (SELECT *, string_split(line, '|') AS s FROM l WHERE kind = 'price_bands'),
-b1 AS (SELECT *, len(s) <> 4 OR (s[2] <> '' AND TRY_CAST(s[2] AS DECIMAL(9,2)) IS NULL)
-               OR (s[3] <> '' AND TRY_CAST(s[3] AS DECIMAL(9,2)) IS NULL) AS bad FROM b0),
+b1 AS (SELECT *, len(s) <> 4 OR (s[2] <> '' AND TRY_CAST(s[2] AS DOUBLE) IS NULL)
+               OR (s[3] <> '' AND TRY_CAST(s[3] AS DOUBLE) IS NULL) AS bad,
+             (s[2] <> '' AND TRY_CAST(s[2] AS DECIMAL(9,2)) IS NULL)
+               OR (s[3] <> '' AND TRY_CAST(s[3] AS DECIMAL(9,2)) IS NULL) AS wide FROM b0),
 b2 AS (SELECT *, NOT bad AND count(*) FILTER (WHERE NOT bad)
                OVER (PARTITION BY source_file, trim(s[1]), trim(s[4])) > 1 AS again,
-             COALESCE(TRY_CAST(s[2] AS DECIMAL(9,2)) > TRY_CAST(s[3] AS DECIMAL(9,2)), false) AS inverted FROM b1),
+             COALESCE(TRY_CAST(s[2] AS DOUBLE) > TRY_CAST(s[3] AS DOUBLE), false) AS inverted FROM b1),
 judged AS (
   SELECT source_file, line_no, line, CASE WHEN bad THEN 'malformed' WHEN no_id THEN 'null_id' WHEN long THEN 'too_long'
            WHEN wide THEN 'out_of_range' END AS rule,
@@ -183,17 +189,17 @@ judged AS (
               ELSE 'staged' END AS outcome FROM r
   UNION ALL
   SELECT source_file, line_no, line, CASE WHEN bad THEN 'malformed' WHEN again THEN 'repeated_key'
-           WHEN inverted THEN 'inverted' END,
-         CASE WHEN bad THEN 'malformed' WHEN inverted OR bool_or(bad OR again) OVER (PARTITION BY source_file)
+           WHEN inverted THEN 'inverted' WHEN wide THEN 'out_of_range' END,
+         CASE WHEN bad THEN 'malformed' WHEN inverted OR wide OR bool_or(bad OR again) OVER (PARTITION BY source_file)
               THEN 'refused' ELSE 'staged' END FROM b2)"""
 
 LANDED_FILES_SQL = f"""
-WITH {_JUDGED_SQL}
+WITH {JUDGED_SQL}
 SELECT source_file, count(outcome) AS lines, count(*) FILTER (WHERE outcome = 'malformed') AS malformed,
        count(*) FILTER (WHERE outcome = 'refused') AS refused, count(*) FILTER (WHERE outcome = 'staged') AS staged
 FROM (SELECT DISTINCT source_file FROM landed_lines) LEFT JOIN judged USING (source_file) GROUP BY source_file
 """
 
 QUARANTINED_LINES_SQL = f"""
-WITH {_JUDGED_SQL} SELECT source_file, line_no, line, rule FROM judged WHERE rule IS NOT NULL
+WITH {JUDGED_SQL} SELECT source_file, line_no, line, rule FROM judged WHERE rule IS NOT NULL
 """

@@ -2,9 +2,11 @@
 
 Layout under one root folder (on the cluster's shared file system)::
 
-    stage/reviews, stage/products            staged rows, partitioned by load_date
-    stage/reviews_rejected, ...              rows kept out of staging, with their rule
+    stage/reviews, stage/products            staged and rejected rows, one folder for each ingest
+    stage/reviews_files, ...                 the ingest that holds each delivered file's current rows
     core/<table>/run_id=<id>                 one folder per committed run
+    core/product_reviews_quarantine          reviews without an id, by fact run
+    core/product_reviews_changes             facts changed or taken back after their run
     meta/control_tbl                         one row per committed run and target
 
 A core run reads the staged rows strictly after its target's mark, computes
@@ -24,6 +26,7 @@ share the same code and give the same result as loading date by date.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +34,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.cleaning import utc_date
-from starloom.plans.bands import BAND_DIM_SQL, CATEGORY_BANDS_SQL, band_versions, category_bands
+from starloom.plans.bands import (BAND_DIM_SQL, BAND_SCHEMA, CATEGORY_BANDS_SQL, band_file_checks, category_bands,
+                                  drop_inverted, merged_bands)
 from starloom.plans.dimensions import (ASIN_DIM_SQL, CATEGORY_DIM_SQL, REVIEWER_DIM_SQL, build_date_dim,
                                        load_category_dim, load_category_dim_batch, load_product_dim,
                                        load_product_dim_batch, load_reviewer_dim, load_reviewer_dim_batch)
-from starloom.plans.facts import REVIEW_FACT_SQL, load_review_fact_batch
-from starloom.plans.reports import REVIEWS_RATINGS_SQL, reviews_ratings
+from starloom.plans.facts import (FACT_COLUMNS, REVIEW_FACT_SQL, initial_fact_backfill, load_review_fact,
+                                  load_review_fact_batch)
+from starloom.plans.reports import REVIEWS_RATINGS_SQL, report_reviews_ratings, reviews_ratings
+from starloom.plans.runs import DAILY, Runs
 from starloom.plans.staging import (STAGED_PRODUCT_COLUMNS, STAGED_PRODUCTS_SQL, STAGED_REVIEW_COLUMNS,
                                     STAGED_REVIEWS_SQL, classify_products, classify_reviews, stage_product_frame,
                                     stage_review_frame)
@@ -91,45 +97,64 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # -- staging -----------------------------------------------------------------------
 
-def ingest(spark: SparkSession, feed_dir: str, layout: Layout) -> None:
-    """Stage both feeds. Each delivered file replaces only its own rows, so a rerun never doubles
-    and a later file of the same day never removes an earlier one."""
-    layout.staged_frames.clear()
-    feeds = Feeds(spark, feed_dir)
-    for rows, name, cols in ((classify_reviews(feeds.reviews), "reviews", STAGED_REVIEW_COLUMNS),
-                             (classify_products(feeds.products), "products", STAGED_PRODUCT_COLUMNS)):
-        rows = (rows.withColumn("load_date", utc_date("odsaddtd"))
-                .withColumn("delivery", F.concat(F.lit("f"), F.md5("source_file"))))
-        ok = F.col("reject_rule").isNull()
-        order = ["asin", "reviewerid"] if name == "reviews" else ["asin"]
-        write_by_load_date(rows.where(ok).select(*cols, "load_date", "delivery"), layout.stage(name), order)
-        write_by_load_date(rows.where(~ok).drop(*[c for c in ("reviewrating",) if c in rows.columns]),
-                           layout.stage(f"{name}_rejected"), order)
-
-
-def write_by_load_date(rows: DataFrame, path: str, order: list[str]) -> None:
-    """Write one folder per load date and delivered file, replacing only the files present.
-
-    Range-partitioning on (load_date, *order) gives each task a contiguous
-    slice of days, so a day is written as one file (or a few, for a large day
-    split across tasks) instead of one small file per task and day; the
-    trailing columns let even one hot product's rows of a day be split. The
-    partition count is the session's shuffle partition count, stated
-    explicitly so that adaptive coalescing cannot fold a small delivery into
-    a single writer.
+STAGED_COLUMNS = {"reviews": STAGED_REVIEW_COLUMNS, "products": STAGED_PRODUCT_COLUMNS}
+
+
+def ingest(spark: SparkSession, feed_dir: str, layout: Layout, names: tuple[str, ...] = ("reviews", "products")) -> None:
+    """Stage the feeds. Each delivered file replaces only its own rows, whenever it is sent again.
+
+    The rows are written first, sound and rejected ones apart, then the list of
+    the files they came from. That list is the commit: readers take each file's
+    rows from its latest ingest. Deliveries keep their order, so a load mark
+    skips older rows by their Parquet statistics.
     """
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, "load_date", "delivery", *order).sortWithinPartitions("load_date", "delivery", *order)
-     .write.mode("overwrite").partitionBy("load_date", "delivery").parquet(path))
+    layout.staged_frames.clear()
+    feeds, load_id = Feeds(spark, feed_dir), f"load{time.time_ns():020d}"
+    for name in names:
+        feed, classify = (feeds.reviews, classify_reviews) if name == "reviews" else (feeds.products, classify_products)
+        rows = (classify(feed).withColumn("load_date", utc_date("odsaddtd"))
+                .withColumn("outcome", F.when(F.col("reject_rule").isNull(), "staged").otherwise("rejected")))
+        rows.write.partitionBy("outcome").parquet(f"{layout.stage(name)}/load_id={load_id}")
+        list_files(feed, layout, name, load_id)
+
+
+def list_files(rows: DataFrame, layout: Layout, name: str, load_id: str) -> None:
+    """Make an ingest the current one of all files that rows name; files without rows in it are thereby taken back."""
+    (rows.select("source_file").distinct().withColumn("load_id", F.lit(load_id))
+     .write.mode("append").parquet(layout.stage(f"{name}_files")))
+
+
+def stage_rows(spark: SparkSession, layout: Layout, name: str, outcome: str = "staged") -> DataFrame:
+    """The current rows of one outcome, with all their columns."""
+    current = (spark.read.parquet(layout.stage(f"{name}_files")).groupBy("source_file").agg(F.max("load_id").alias("load_id")))
+    return (spark.read.parquet(layout.stage(name)).where(F.col("outcome") == outcome)
+            .join(current, ["source_file", "load_id"], "left_semi"))
 
 
 def staged(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     """A staged table, listed once per ingest."""
     if name not in layout.staged_frames:
-        layout.staged_frames[name] = spark.read.parquet(layout.stage(name)).drop("delivery")
+        layout.staged_frames[name] = stage_rows(spark, layout, name).select(*STAGED_COLUMNS[name], "load_date")
     return layout.staged_frames[name]
 
 
+def store_staged_reviews(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Append the review feed to the staged table, rejected rows apart, and return what is staged."""
+    return _store_staged(spark, feed_dir, root, "reviews")
+
+
+def store_staged_products(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """As store_staged_reviews, for products."""
+    return _store_staged(spark, feed_dir, root, "products")
+
+
+def _store_staged(spark: SparkSession, feed_dir: str, root: str | None, name: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    layout = Layout(root or scratch_dir(spark, name))
+    ingest(spark, feed_dir, layout, (name,))
+    return staged(spark, layout, name).drop("load_date")
+
+
 # -- control table -----------------------------------------------------------------
 
 def control_rows(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -153,7 +178,12 @@ def committed_runs(spark: SparkSession, layout: Layout, table: str) -> list[str]
 def commit(spark: SparkSession, layout: Layout, table: str, run_ids: str | list[str], mark) -> None:
     """Append a target's control rows: its runs become visible together and their mark takes effect."""
     run_ids = [run_ids] if isinstance(run_ids, str) else run_ids
-    rows = spark.createDataFrame([("CORE_DB", table, run_id, mark) for run_id in run_ids], CONTROL_SCHEMA)
+    commit_together(spark, layout, [(table, run_id, mark) for run_id in run_ids])
+
+
+def commit_together(spark: SparkSession, layout: Layout, runs: list[tuple]) -> None:
+    """Make runs (table, run id, mark) of any tables visible at once."""
+    rows = spark.createDataFrame([("CORE_DB", *run) for run in runs], CONTROL_SCHEMA)
     rows.coalesce(1).write.mode("append").parquet(layout.control)
 
 
@@ -170,8 +200,36 @@ def committed_fact(spark: SparkSession, layout: Layout) -> DataFrame | None:
         return None
     path = layout.core("product_reviews")
     # Partition pruning keeps uncommitted run folders out of every read.
+    facts = spark.read.option("basePath", path).parquet(path).where(F.col("run_id").isin(runs))
+    changes = committed_runs(spark, layout, "PRODUCT_REVIEWS_CHANGES")
+    if not changes:
+        return facts.drop("run_id")
+    path = layout.core("product_reviews_changes")
+    rows = spark.read.option("basePath", path).parquet(path).where(F.col("run_id").isin(changes))
+    last = (rows.groupBy(*[F.col(c).alias(f"_{c}") for c in FACT_COLUMNS[:3]])
+            .agg(F.max_by(F.struct(*FACT_COLUMNS, "gone", "upto"), "run_id").alias("fact")))
+    # A change replaces the key's facts of the runs before it. Changes are few, so runtime sizes decide on a broadcast.
+    replaced = ((F.col("run_id") <= F.col("fact.upto"))
+                & (F.col("reviewer_id") == F.col("_reviewer_id")) & (F.col("asin_id") == F.col("_asin_id"))
+                & (F.col("review_dt") == F.col("_review_dt")))
+    return (facts.join(last, replaced, "left_anti").select(*FACT_COLUMNS)
+            .unionByName(last.select("fact.*").where("not gone").select(*FACT_COLUMNS)))
+
+
+def write_fact_changes(spark: SparkSession, layout: Layout, changes: DataFrame) -> tuple[str, DataFrame]:
+    """Write changed facts (with ``gone`` for those taken back), not yet committed: the change's id and its rows."""
+    run_id = f"c{time.time_ns():020d}"
+    path = f"{layout.core('product_reviews_changes')}/run_id={run_id}"
+    upto = committed_runs(spark, layout, "PRODUCT_REVIEWS")[-1]
+    changes.select(*FACT_COLUMNS, "gone").withColumn("upto", F.lit(upto)).write.parquet(path)
+    return run_id, spark.read.parquet(path)
+
+
+def quarantined_reviews(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The reviews that fact runs left out because an id is missing."""
+    path = layout.core("product_reviews_quarantine")
     return (spark.read.option("basePath", path).parquet(path)
-            .where(F.col("run_id").isin(runs)).drop("run_id"))
+            .where(F.col("run_id").isin(committed_runs(spark, layout, "PRODUCT_REVIEWS"))))
 
 
 # -- core runs ---------------------------------------------------------------------
@@ -197,7 +255,7 @@ def pending(spark: SparkSession, layout: Layout, table: str, rows: DataFrame,
 
 
 def run_core_target(spark: SparkSession, layout: Layout, table: str, until: dt.date | None = None,
-                    stop: StopHook = _no_stop, rows: DataFrame | None = None) -> str | None:
+                    stop: StopHook = _no_stop, rows: DataFrame | None = None, runs: Runs = DAILY) -> str | None:
     """One committed run of a core target; returns its run id, or None when nothing is pending.
 
     A dimension may be loaded from cleaned rows that are not stored in staging.
@@ -210,18 +268,21 @@ def run_core_target(spark: SparkSession, layout: Layout, table: str, until: dt.d
     delta, run_id, new_mark = todo
     existing = current_snapshot(spark, layout, table) if table != "PRODUCT_REVIEWS" else None
     if table == "CATEGORY_DIM":
-        out = load_category_dim_batch(delta, existing)
+        out = load_category_dim_batch(delta, existing, runs)
     elif table == "ASIN_DIM":
-        out = load_product_dim_batch(delta, current_snapshot(spark, layout, "CATEGORY_DIM"), existing)
+        out = load_product_dim_batch(delta, current_snapshot(spark, layout, "CATEGORY_DIM"), existing, runs)
     elif table == "REVIEWER_DIM":
-        out = load_reviewer_dim_batch(delta, existing)
+        out = load_reviewer_dim_batch(delta, existing, runs)
     else:
         fact = committed_fact(spark, layout)
         keys = None if fact is None else fact.select("reviewer_id", "asin_id", "review_dt")
         out = load_review_fact_batch(delta, staged(spark, layout, "products"),
                                      current_snapshot(spark, layout, "CATEGORY_DIM"), keys,
-                                     work_dir=f"{layout.core('product_reviews_candidates')}/run_id={run_id}")
+                                     work_dir=f"{layout.core('product_reviews_candidates')}/run_id={run_id}", runs=runs)
     stop("before_write", table)
+    if table == "PRODUCT_REVIEWS":
+        (delta.where("reviewerid is null or asin is null")
+         .write.mode("overwrite").parquet(f"{layout.core('product_reviews_quarantine')}/run_id={run_id}"))
     out.write.mode("overwrite").parquet(f"{layout.core(table.lower())}/run_id={run_id}")
     stop("before_commit", table)
     commit(spark, layout, table, run_id, new_mark)
@@ -233,9 +294,9 @@ CORE_ORDER = ("CATEGORY_DIM", "ASIN_DIM", "REVIEWER_DIM", "PRODUCT_REVIEWS")
 
 
 def run_core(spark: SparkSession, layout: Layout, until: dt.date | None = None,
-             stop: StopHook = _no_stop) -> dict[str, str | None]:
+             stop: StopHook = _no_stop, runs: Runs = DAILY) -> dict[str, str | None]:
     """Run every core target once, in dependency order; a failure stops the later targets."""
-    return {t: run_core_target(spark, layout, t, until, stop) for t in CORE_ORDER}
+    return {t: run_core_target(spark, layout, t, until, stop, runs=runs) for t in CORE_ORDER}
 
 
 def store_category_dim(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
@@ -267,29 +328,136 @@ def store_reviewer_dim(spark: SparkSession, feed_dir: str, root: str | None = No
     return load_reviewer_dim(spark, feed_dir) if stored is None else stored
 
 
-def load_bands(spark: SparkSession, feed_dir: str, layout: Layout) -> None:
-    """Rebuild the band history from every band file and store the largest band id.
+def with_core(spark: SparkSession, feed_dir: str, root: str | None, name: str, *tables: str) -> Layout:
+    """A warehouse with some core tables loaded from the cleaned feeds, each committed with its load mark."""
+    apply_runtime_conf(spark)
+    layout = Layout(root or scratch_dir(spark, name))
+    layout.staged_frames = {"reviews": stage_review_frame(spark, feed_dir), "products": stage_product_frame(spark, feed_dir)}
+    for table in tables:
+        run_core_target(spark, layout, table)
+    return layout
+
+
+def store_review_fact(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Load the review fact, reviews without an id set apart, commit its load mark and return what is stored."""
+    layout = with_core(spark, feed_dir, root, "product_reviews", "CATEGORY_DIM", "PRODUCT_REVIEWS")
+    stored = committed_fact(spark, layout)
+    return load_review_fact(spark, feed_dir) if stored is None else stored
+
+
+def store_fact_backfill(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Write the whole staged history as one fact run and set the load mark to the latest staged load time."""
+    layout = with_core(spark, feed_dir, root, "backfill")
+    facts = initial_fact_backfill(spark, feed_dir)
+    todo = pending(spark, layout, "PRODUCT_REVIEWS", staged(spark, layout, "reviews"), None)
+    if todo is not None:
+        _, run_id, mark = todo
+        facts.write.mode("overwrite").parquet(f"{layout.core('product_reviews')}/run_id={run_id}")
+        commit(spark, layout, "PRODUCT_REVIEWS", run_id, mark)
+    stored = committed_fact(spark, layout)
+    return facts if stored is None else stored
+
+
+def store_load_marks(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Run every core load and return the load marks that the control table holds, NULL for a target never run."""
+    layout = with_core(spark, feed_dir, root, "marks", *CORE_ORDER)
+    targets = spark.createDataFrame([("CORE_DB", table) for table in CORE_ORDER], "schema_nm string, table_nm string")
+    marks = control_rows(spark, layout).groupBy("schema_nm", "table_nm").agg(F.max("last_load_td").alias("last_load_td"))
+    return targets.join(marks, ["schema_nm", "table_nm"], "left")
+
 
-    Band files are a fixed, small set, so replaying their whole history is
-    cheaper and simpler than merging; rejected files never reach the history.
+def store_ratings_report(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Load the fact, replace the stored report of reviews per day and rating, and return it."""
+    layout = with_core(spark, feed_dir, root, "ratings", "CATEGORY_DIM", "PRODUCT_REVIEWS")
+    build_calendar(spark, layout)
+    refresh_ratings_report(spark, layout)
+    stored = current_snapshot(spark, layout, "REVIEWS_RATINGS")
+    return report_reviews_ratings(spark, feed_dir) if stored is None else stored
+
+
+def band_table(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The stored price-band versions; the first call writes an empty table."""
+    if not committed_runs(spark, layout, "PRICE_BUCKET_DIM"):
+        empty = spark.createDataFrame([], BAND_SCHEMA)
+        empty.write.mode("overwrite").parquet(f"{layout.core('price_bucket_dim')}/run_id=b")
+        store_key_counter(empty, layout)
+        commit(spark, layout, "PRICE_BUCKET_DIM", "b", None)
+    return current_snapshot(spark, layout, "PRICE_BUCKET_DIM")
+
+
+def store_key_counter(bands: DataFrame, layout: Layout) -> None:
+    """Store the largest band id, after which new bands are numbered."""
+    (bands.agg(F.coalesce(F.max("price_bucket_id"), F.lit(0)).cast("int").alias("max_price_bucket_id"))
+     .write.mode("overwrite").parquet(layout.counter))
+
+
+def merge_band_files(spark: SparkSession, layout: Layout, lines: DataFrame, report: DataFrame, runs: Runs = DAILY) -> None:
+    """Merge price-band files into the stored versions, one after the other, in the order they landed.
+
+    lines holds the sound lines of accepted files, report a row for every file
+    with what was found in it. Files up to the load mark are merged already. A
+    refused file has no lines, so it changes nothing and uses up no id.
     """
+    report.write.mode("overwrite").parquet(layout.core("price_band_files"))
+    bands, mark = band_table(spark, layout), mark_of(spark, layout, "PRICE_BUCKET_DIM")
+    files = lines.select("source_file", "delivered_at").distinct()
+    if mark is not None:
+        files = files.where(F.col("delivered_at") > F.lit(mark))
     categories = current_snapshot(spark, layout, "CATEGORY_DIM")
-    versions = band_versions(Feeds(spark, feed_dir).bands, categories)
-    versions.write.mode("overwrite").parquet(layout.core("price_bucket_dim"))
-    dim = spark.read.parquet(layout.core("price_bucket_dim"))
-    (dim.agg(F.coalesce(F.max("price_bucket_id"), F.lit(0)).cast("int").alias("max_price_bucket_id"))
-     .write.mode("overwrite").parquet(layout.counter))
+    # One row for each file.
+    for file in files.orderBy("delivered_at", "source_file").collect() if categories is not None else []:
+        known = categories.where(runs.of("add_td") < runs.of(F.lit(file.delivered_at)))
+        merged = merged_bands(bands, lines.where(F.col("source_file") == file.source_file), known, file.delivered_at)
+        run_id = f"b{round(file.delivered_at.timestamp() * 1_000_000):018d}"
+        merged.write.mode("overwrite").parquet(f"{layout.core('price_bucket_dim')}/run_id={run_id}")
+        bands = spark.read.parquet(f"{layout.core('price_bucket_dim')}/run_id={run_id}")
+        store_key_counter(bands, layout)
+        commit(spark, layout, "PRICE_BUCKET_DIM", run_id, file.delivered_at)
+
+
+def load_bands(spark: SparkSession, feed_dir: str, layout: Layout) -> None:
+    """Merge the band feed's new files into the stored bands and report which files were accepted."""
+    feed = Feeds(spark, feed_dir).bands
+    checks = band_file_checks(feed)
+    accepted = checks.where("accepted = 'Y'").select("source_file")
+    merge_band_files(spark, layout, drop_inverted(feed).join(accepted, "source_file", "left_semi"), checks)
 
 
-def build_reports(spark: SparkSession, layout: Layout) -> None:
-    """Write the calendar once and both reports over the committed tables."""
+def store_price_band_dim(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every band file into the stored price-band dimension and return it."""
+    layout = with_core(spark, feed_dir, root, "bands", "CATEGORY_DIM")
+    load_bands(spark, feed_dir, layout)
+    return band_table(spark, layout)
+
+
+def store_band_key_counter(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every band file and return the stored largest band id."""
+    layout = with_core(spark, feed_dir, root, "counter", "CATEGORY_DIM")
+    load_bands(spark, feed_dir, layout)
+    band_table(spark, layout)
+    return spark.read.parquet(layout.counter)
+
+
+def store_category_bands(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the stored report of products per category and price band, and return it."""
+    layout = with_core(spark, feed_dir, root, "category_bands", "CATEGORY_DIM", "ASIN_DIM")
+    load_bands(spark, feed_dir, layout)
+    return build_category_bands(spark, feed_dir, layout)
+
+
+def build_category_bands(spark: SparkSession, feed_dir: str, layout: Layout) -> DataFrame:
+    categories, products = (current_snapshot(spark, layout, table) for table in ("CATEGORY_DIM", "ASIN_DIM"))
+    if categories is None:
+        categories, products = load_category_dim(spark, feed_dir), load_product_dim(spark, feed_dir)
+    path = layout.core("category_price_bucket")
+    category_bands(categories, band_table(spark, layout), products).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_calendar(spark: SparkSession, layout: Layout) -> None:
+    """Write the calendar, once."""
     if not _exists(spark, layout.core("date_dim")):
         build_date_dim(spark).write.mode("overwrite").parquet(layout.core("date_dim"))
-    refresh_ratings_report(spark, layout)
-    category_bands(current_snapshot(spark, layout, "CATEGORY_DIM"),
-                   spark.read.parquet(layout.core("price_bucket_dim")),
-                   current_snapshot(spark, layout, "ASIN_DIM")
-                   ).write.mode("overwrite").parquet(layout.core("category_price_bucket"))
 
 
 def run_warehouse(spark: SparkSession, feed_dir: str, root: str, until: dt.date | None = None) -> Layout:
@@ -299,7 +467,9 @@ def run_warehouse(spark: SparkSession, feed_dir: str, root: str, until: dt.date
     ingest(spark, feed_dir, layout)
     run_core(spark, layout, until)
     load_bands(spark, feed_dir, layout)
-    build_reports(spark, layout)
+    build_calendar(spark, layout)
+    refresh_ratings_report(spark, layout)
+    build_category_bands(spark, feed_dir, layout)
     return layout
 
 
@@ -312,7 +482,7 @@ def table_counts(spark: SparkSession, layout: Layout) -> DataFrame:
         "asin_dim": current_snapshot(spark, layout, "ASIN_DIM"),
         "reviewer_dim": current_snapshot(spark, layout, "REVIEWER_DIM"),
         "product_reviews": committed_fact(spark, layout),
-        "price_bucket_dim": spark.read.parquet(layout.core("price_bucket_dim")),
+        "price_bucket_dim": band_table(spark, layout),
         "date_dim": spark.read.parquet(layout.core("date_dim")),
         "reviews_ratings": current_snapshot(spark, layout, "REVIEWS_RATINGS"),
         "category_price_bucket": spark.read.parquet(layout.core("category_price_bucket")),
@@ -394,7 +564,7 @@ def refresh_reviews_ratings_incremental(spark: SparkSession, feed_dir: str, root
     apply_runtime_conf(spark)
     layout = Layout(root or scratch_dir(spark, "refresh"))
     ingest(spark, feed_dir, layout)
-    build_date_dim(spark).write.mode("overwrite").parquet(layout.core("date_dim"))
+    build_calendar(spark, layout)
     for until in (*cutoffs, None):
         run_core(spark, layout, until)
         refresh_ratings_report(spark, layout)
