@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.cleaning import default_zero, run_timestamp, utc_date
 from starloom.operators.keys import pick_greatest
@@ -132,7 +133,7 @@ def rematch_late_products(spark: SparkSession, feed_dir: str, root: str | None =
 
 # -- categories that are only spelled differently ----------------------------------------------
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def caseless(names: pd.Series) -> pd.Series:
     """Names in a form that is the same for canonically equivalent text in any case."""
     form = lambda name: unicodedata.normalize("NFD", unicodedata.normalize("NFD", name).casefold())
