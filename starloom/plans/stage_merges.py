@@ -8,6 +8,9 @@ supplies its insert time, so many dates are merged in one shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from starloom.functions.cleaning import run_timestamp
 from starloom.operators.keys import earliest, pick_greatest
 from starloom.plans.staging import (STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_product_frame,
                                     stage_review_frame)
+from starloom.plans.warehouse import Layout, StopHook, _no_stop, commit, committed_runs, current_snapshot, pending
+from starloom.session import apply_runtime_conf, scratch_dir
 
 REVIEW_KEY = ["reviewerid", "asin", "reviewdate"]
 
@@ -76,6 +81,83 @@ def promote_work_reviews(spark: SparkSession, feed_dir: str) -> DataFrame:
     return promote_work_rows(stage_review_frame(spark, feed_dir))
 
 
+# -- work tables ---------------------------------------------------------------------------
+
+def work_table(layout: Layout, table: str) -> str:
+    """The folder that holds a delivery while it is worked into a table."""
+    return f"{layout.root}/work/{table.lower()}"
+
+
+def through_work_table(spark: SparkSession, layout: Layout, table: str, rows: DataFrame,
+                       promote: Callable[[DataFrame], DataFrame], until: dt.date | None = None,
+                       stop: StopHook = _no_stop) -> None:
+    """Fill a work table with the rows after the load mark, promote them into the table and empty the work table.
+
+    The mark is committed between the last two steps. A load that stopped
+    before it fills the work table anew and replaces its own output; one that
+    stopped after it only has the work table left to empty.
+    """
+    todo, work = pending(spark, layout, table, rows, until), work_table(layout, table)
+    if todo is not None:
+        delivery, run_id, mark = todo
+        delivery.write.mode("overwrite").parquet(work)
+        stop("filled", table)
+        promote(spark.read.parquet(work)).write.mode("overwrite").parquet(f"{layout.core(table.lower())}/run_id={run_id}")
+        stop("promoted", table)
+        commit(spark, layout, table, run_id, mark)
+        stop("committed", table)
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(work)
+
+
+def merged_into(existing: DataFrame | None, delivery: DataFrame, key: list[str]) -> DataFrame:
+    """A keyed staging table after an upserted delivery: known keys take its values and keep their insert time."""
+    if existing is None:
+        return delivery
+    known = existing.join(delivery.select(*key), key, "left_semi").select(*key, F.col("odsaddtd").alias("_first"))
+    last = F.coalesce("odsupdatetd", "odsaddtd")
+    updated = (delivery.join(known, key, "left")
+               .withColumns({"odsupdatetd": F.when(F.col("_first").isNotNull(), last).otherwise(F.col("odsupdatetd")),
+                             "odsaddtd": F.coalesce("_first", "odsaddtd")}).select(*delivery.columns))
+    return existing.join(delivery.select(*key), key, "left_anti").select(*delivery.columns).unionByName(updated)
+
+
+def store_upserted_reviews(spark: SparkSession, feed_dir: str, root: str | None = None, until: dt.date | None = None,
+                           stop: StopHook = _no_stop) -> DataFrame:
+    """Merge each delivery into the keyed staged reviews, through a work table, and return what is stored."""
+    apply_runtime_conf(spark)
+    layout, table = Layout(root or scratch_dir(spark, "keyed_reviews")), "KEYED_REVIEWS"
+    old = current_snapshot(spark, layout, table)
+    rows = stage_review_frame(spark, feed_dir)
+    through_work_table(spark, layout, table, rows, lambda work: merged_into(old, upsert_reviews(work), REVIEW_KEY), until, stop)
+    stored = current_snapshot(spark, layout, table)
+    return upsert_reviews(rows) if stored is None else stored
+
+
+def store_upserted_products(spark: SparkSession, feed_dir: str, root: str | None = None, until: dt.date | None = None,
+                            stop: StopHook = _no_stop) -> DataFrame:
+    """As store_upserted_reviews, for products."""
+    apply_runtime_conf(spark)
+    layout, table = Layout(root or scratch_dir(spark, "keyed_products")), "KEYED_PRODUCTS"
+    old = current_snapshot(spark, layout, table)
+    rows = stage_product_frame(spark, feed_dir)
+    through_work_table(spark, layout, table, rows, lambda work: merged_into(old, upsert_products(work), ["asin"]), until, stop)
+    stored = current_snapshot(spark, layout, table)
+    return upsert_products(rows) if stored is None else stored
+
+
+def store_promoted_reviews(spark: SparkSession, feed_dir: str, root: str | None = None, until: dt.date | None = None,
+                           stop: StopHook = _no_stop) -> DataFrame:
+    """Append each delivery's sound reviews to the promoted ones, through a work table, and return all of them."""
+    apply_runtime_conf(spark)
+    layout, table = Layout(root or scratch_dir(spark, "promoted_reviews")), "PROMOTED_REVIEWS"
+    rows = stage_review_frame(spark, feed_dir)
+    through_work_table(spark, layout, table, rows, promote_work_rows, until, stop)
+    runs, path = committed_runs(spark, layout, table), layout.core("promoted_reviews")
+    if not runs:
+        return promote_work_rows(rows)
+    return spark.read.option("basePath", path).parquet(path).where(F.col("run_id").isin(runs)).drop("run_id")
+
+
 # -- reference SQL (DuckDB, over the landed feeds) -------------------------------------
 
 UPSERTED_REVIEWS_SQL = f"""
