@@ -11,7 +11,7 @@ import time
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,10 +19,10 @@ from starloom.functions.cleaning import default_zero, run_timestamp, utc_date
 from starloom.operators.keys import pick_greatest
 from starloom.plans.dimensions import ASIN_DIM_COLUMNS, ASIN_DIM_SQL, CATEGORY_DIM_SQL, REVIEWER_DIM_COLUMNS, load_reviewer_dim_batch
 from starloom.plans.facts import (FACT_COLUMNS, FACT_KEY, REVIEW_FACT_SQL, build_facts, category_ids, first_delivery_per_key,
-                                  product_versions, review_fact_sql)
+                                  load_review_fact, product_versions, review_fact_sql)
 from starloom.plans.staging import STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL
 from starloom.plans.warehouse import (Layout, build_calendar, commit_together, committed_fact, committed_runs,
-                                      current_snapshot, ingest, list_files, refresh_ratings_report, run_core, stage_rows,
+                                      current_snapshot, ingest, list_files, pending, refresh_ratings_report, run_core, stage_rows,
                                       staged, write_fact_changes)
 from starloom.plans.reports import reviews_ratings
 from starloom.session import apply_runtime_conf, scratch_dir
@@ -38,6 +38,16 @@ def write_snapshot(spark: SparkSession, layout: Layout, table: str, rows: DataFr
     return table, run_id, None
 
 
+def adjusted_report(spark: SparkSession, layout: Layout, old: DataFrame, new: DataFrame) -> tuple:
+    """Write the report of reviews per day and rating with new facts counted in place of old ones, not yet committed."""
+    calendar = spark.read.parquet(layout.core("date_dim"))
+    less = reviews_ratings(old, calendar).withColumn("number_of_reviews", -F.col("number_of_reviews"))
+    counts = (current_snapshot(spark, layout, "REVIEWS_RATINGS").unionByName(less).unionByName(reviews_ratings(new, calendar))
+              .groupBy(*RATING_KEYS).agg(F.sum("number_of_reviews").cast("long").alias("number_of_reviews"))
+              .where("number_of_reviews > 0"))
+    return write_snapshot(spark, layout, "REVIEWS_RATINGS", counts)
+
+
 # -- deliveries taken back -----------------------------------------------------------------
 
 def withdraw(spark: SparkSession, layout: Layout, start: dt.date, end: dt.date) -> None:
@@ -69,13 +79,7 @@ def withdraw(spark: SparkSession, layout: Layout, start: dt.date, end: dt.date)
     others = current_snapshot(spark, layout, "REVIEWER_DIM").join(touched.toDF("reviewer_id"), "reviewer_id", "left_anti")
     reviewers = write_snapshot(spark, layout, "REVIEWER_DIM", others.select(*REVIEWER_DIM_COLUMNS).unionByName(renamed))
 
-    calendar = spark.read.parquet(layout.core("date_dim"))
-    less = reviews_ratings(undone, calendar).withColumn("number_of_reviews", -F.col("number_of_reviews"))
-    counts = (current_snapshot(spark, layout, "REVIEWS_RATINGS").unionByName(less)
-              .unionByName(reviews_ratings(changed.where("not gone"), calendar))
-              .groupBy(*RATING_KEYS).agg(F.sum("number_of_reviews").cast("long").alias("number_of_reviews"))
-              .where("number_of_reviews > 0"))
-    report = write_snapshot(spark, layout, "REVIEWS_RATINGS", counts)
+    report = adjusted_report(spark, layout, undone, changed.where("not gone"))
     commit_together(spark, layout, [("PRODUCT_REVIEWS_CHANGES", change, None), reviewers, report])
 
     gone = stage_rows(spark, layout, "reviews").unionByName(stage_rows(spark, layout, "reviews", "rejected"))
@@ -102,6 +106,64 @@ def loaded(spark: SparkSession, feed_dir: str, root: str | None, name: str) -> L
     return layout
 
 
+# -- ratings that a later delivery corrects ---------------------------------------------------
+
+def rating_steps(reviews: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each run's rating of a key beside the one that held before it, NULL in the run that brought the key.
+
+    A run's rating is that of its latest delivery. ``facts`` holds the ratings
+    from before these reviews; of a key's own first run only later ones count.
+    """
+    given = pick_greatest(reviews.where("reviewerid is not null and asin is not null"), [*FACT_KEY, "load_date"],
+                          [F.col("odsaddtd"), F.col("reviewrating")], ["reviewrating"])
+    given = given.toDF(*FACT_KEY_COLUMNS, "load_date", "rating").withColumn("rating", default_zero("rating", "smallint"))
+    held = F.when(utc_date("add_td") < F.col("load_date"), F.col("review_vl"))
+    before = F.lag("rating").over(Window.partitionBy(*FACT_KEY_COLUMNS).orderBy("load_date"))
+    return (given.join(facts.select(*FACT_KEY_COLUMNS, "add_td", "review_vl"), FACT_KEY_COLUMNS)
+            .select(*FACT_KEY_COLUMNS, "load_date", "rating", F.coalesce(before, held).alias("replaced")))
+
+
+def correct_ratings(spark: SparkSession, layout: Layout) -> None:
+    """Give loaded facts the rating that was delivered last, and record every rating that a run replaced.
+
+    Reads the reviews after its own mark. The changed facts, the record, the
+    report's new counts and the mark are committed together.
+    """
+    todo = pending(spark, layout, "RATING_REVISIONS", staged(spark, layout, "reviews"), None)
+    if todo is None:
+        return
+    rows, run_id, mark = todo
+    refresh_ratings_report(spark, layout)
+    facts = committed_fact(spark, layout)
+    path = f"{layout.core('rating_steps')}/run_id={run_id}"
+    rating_steps(rows, facts).write.mode("overwrite").parquet(path)
+    steps = spark.read.parquet(path)
+    (steps.where("replaced <> rating")
+     .select(*FACT_KEY_COLUMNS, "replaced", "rating", run_timestamp("load_date").alias("replaced_td"))
+     .write.mode("overwrite").parquet(f"{layout.core('rating_revisions')}/run_id={run_id}"))
+    last = steps.groupBy(*FACT_KEY_COLUMNS).agg(
+        F.max_by("rating", "load_date").alias("_rating"),
+        run_timestamp(F.max(F.when(F.col("replaced") != F.col("rating"), F.col("load_date")))).alias("_replaced_td"))
+    old = facts.join(last, FACT_KEY_COLUMNS).where("review_vl <> _rating or _replaced_td is not null")
+    change, changed = write_fact_changes(spark, layout, old.withColumns({
+        "review_vl": F.col("_rating"), "modified_td": F.coalesce("_replaced_td", "modified_td"), "gone": F.lit(False)}))
+    report = adjusted_report(spark, layout, old, changed)
+    commit_together(spark, layout, [("PRODUCT_REVIEWS_CHANGES", change, None), ("RATING_REVISIONS", run_id, mark), report])
+
+
+def apply_review_corrections(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Load everything, apply corrected ratings, and return the review fact with how often each rating was replaced."""
+    layout = loaded(spark, feed_dir, root, "ratings")
+    correct_ratings(spark, layout)
+    runs = committed_runs(spark, layout, "RATING_REVISIONS")
+    if not runs:
+        return load_review_fact(spark, feed_dir).withColumn("revisions", F.lit(0).cast("long"))
+    record = spark.read.parquet(*[f"{layout.core('rating_revisions')}/run_id={run}" for run in runs])
+    counts = record.groupBy(*FACT_KEY_COLUMNS).agg(F.count("*").alias("revisions"))
+    return (committed_fact(spark, layout).join(counts, FACT_KEY_COLUMNS, "left")
+            .select(*FACT_COLUMNS, F.coalesce("revisions", F.lit(0)).alias("revisions")))
+
+
 # -- facts completed once their product arrives ----------------------------------------------
 
 def complete_facts(spark: SparkSession, layout: Layout) -> None:
@@ -185,6 +247,20 @@ def merge_category_variants(spark: SparkSession, feed_dir: str, root: str | None
 WITHDRAWN_FACT_SQL = review_fact_sql(
     f"SELECT * FROM ({STAGED_REVIEWS_SQL}) WHERE CAST(odsaddtd AS DATE) NOT BETWEEN DATE '2014-01-01' AND DATE '2014-12-31'")
 
+CORRECTED_FACT_SQL = f"""
+WITH fact AS ({REVIEW_FACT_SQL}),
+run AS (SELECT reviewerid, asin, reviewdate, CAST(odsaddtd AS DATE) AS day, COALESCE(reviewrating, 0) AS rating
+        FROM ({STAGED_REVIEWS_SQL}) WHERE reviewerid IS NOT NULL AND asin IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY reviewerid, asin, reviewdate, CAST(odsaddtd AS DATE)
+                                   ORDER BY odsaddtd DESC, reviewrating DESC NULLS LAST) = 1),
+step AS (SELECT *, rating <> lag(rating) OVER (PARTITION BY reviewerid, asin, reviewdate ORDER BY day) AS replaced FROM run),
+k AS (SELECT reviewerid, asin, reviewdate, max_by(rating, day) AS rating, max(day) FILTER (WHERE replaced) AS day,
+             count(*) FILTER (WHERE replaced) AS revisions FROM step GROUP BY ALL)
+SELECT reviewer_id, asin_id, review_dt, category_id, CAST(k.rating AS SMALLINT) AS review_vl, price_am, add_td,
+       COALESCE(k.day + INTERVAL 23 HOUR, modified_td) AS modified_td, unmatched_in, revisions
+FROM fact JOIN k ON k.reviewerid = reviewer_id AND k.asin = asin_id AND k.reviewdate = review_dt
+"""
+
 REMATCHED_FACT_SQL = f"""
 WITH fact AS ({REVIEW_FACT_SQL}), sp AS ({STAGED_PRODUCTS_SQL}), cat AS ({CATEGORY_DIM_SQL}),
 p AS (SELECT *, CAST(odsaddtd AS DATE) AS day FROM sp

@@ -92,6 +92,12 @@ def match_categories(staged_products: DataFrame, category_dim: DataFrame, runs:
             .where(F.col("_cat_date") <= F.col("load_date")).drop("_cat_date"))
 
 
+def without_category(staged_products: DataFrame, category_dim: DataFrame, runs: Runs = DAILY) -> DataFrame:
+    """The staged product rows that match_categories drops."""
+    known = (F.col("category_nm") == F.col("categories")) & (runs.of("add_td") <= F.col("load_date"))
+    return staged_products.join(category_dim.select("category_nm", "add_td"), known, "left_anti")
+
+
 def product_rank() -> list:
     """Order of staged product rows: latest load, then greatest brand, price, title (NULLs last)."""
     return [F.col("odsaddtd"), F.col("brand"), F.col("price"), F.col("title")]

@@ -5,7 +5,7 @@ Layout under one root folder (on the cluster's shared file system)::
     stage/reviews, stage/products            staged and rejected rows, one folder for each ingest
     stage/reviews_files, ...                 the ingest that holds each delivered file's current rows
     core/<table>/run_id=<id>                 one folder per committed run
-    core/product_reviews_quarantine          reviews without an id, by fact run
+    core/<table>_quarantine                  rows that a run left out for want of an id or category
     core/product_reviews_changes             facts changed or taken back after their run
     meta/control_tbl                         one row per committed run and target
 
@@ -33,12 +33,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.cleaning import utc_date
+from starloom.functions.cleaning import run_timestamp, utc_date
 from starloom.plans.bands import (BAND_DIM_SQL, BAND_SCHEMA, CATEGORY_BANDS_SQL, band_file_checks, category_bands,
                                   drop_inverted, merged_bands)
 from starloom.plans.dimensions import (ASIN_DIM_SQL, CATEGORY_DIM_SQL, REVIEWER_DIM_SQL, build_date_dim,
                                        load_category_dim, load_category_dim_batch, load_product_dim,
-                                       load_product_dim_batch, load_reviewer_dim, load_reviewer_dim_batch)
+                                       load_product_dim_batch, load_reviewer_dim, load_reviewer_dim_batch, without_category)
 from starloom.plans.facts import (FACT_COLUMNS, REVIEW_FACT_SQL, initial_fact_backfill, load_review_fact,
                                   load_review_fact_batch)
 from starloom.plans.reports import REVIEWS_RATINGS_SQL, report_reviews_ratings, reviews_ratings
@@ -114,6 +114,10 @@ def ingest(spark: SparkSession, feed_dir: str, layout: Layout, names: tuple[str,
         feed, classify = (feeds.reviews, classify_reviews) if name == "reviews" else (feeds.products, classify_products)
         rows = (classify(feed).withColumn("load_date", utc_date("odsaddtd"))
                 .withColumn("outcome", F.when(F.col("reject_rule").isNull(), "staged").otherwise("rejected")))
+        if name == "products":
+            unnamed = feed.where("asin is null").select("source_file", F.col("delivered_at").alias("odsaddtd"),
+                                                        utc_date("delivered_at").alias("load_date"), F.lit("no_id").alias("outcome"))
+            rows = rows.unionByName(unnamed, allowMissingColumns=True)
         rows.write.partitionBy("outcome").parquet(f"{layout.stage(name)}/load_id={load_id}")
         list_files(feed, layout, name, load_id)
 
@@ -225,11 +229,34 @@ def write_fact_changes(spark: SparkSession, layout: Layout, changes: DataFrame)
     return run_id, spark.read.parquet(path)
 
 
-def quarantined_reviews(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The reviews that fact runs left out because an id is missing."""
-    path = layout.core("product_reviews_quarantine")
-    return (spark.read.option("basePath", path).parquet(path)
-            .where(F.col("run_id").isin(committed_runs(spark, layout, "PRODUCT_REVIEWS"))))
+def quarantined(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
+    """The staged rows that a target's runs left out because an id or category is missing."""
+    path = layout.core(f"{table.lower()}_quarantine")
+    runs = committed_runs(spark, layout, table)
+    if not runs:
+        return staged(spark, layout, "products" if table == "ASIN_DIM" else "reviews").limit(0)
+    return spark.read.option("basePath", path).parquet(path).where(F.col("run_id").isin(runs))
+
+
+def unloaded_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Every row that is missing from a table for want of an id or category, as recorded by the run that left it out."""
+    row = lambda target, reason, reviewer, asin: [
+        F.lit(target).alias("target"), reason.alias("reason"), reviewer.alias("reviewerid"), asin.alias("asin"),
+        "odsaddtd", run_timestamp(utc_date("odsaddtd")).alias("run_ts")]
+    nobody = F.lit(None).cast("string")
+    missing = F.when(F.col("reviewerid").isNull(), "null_reviewer_id").otherwise("null_asin")
+    return (quarantined(spark, layout, "PRODUCT_REVIEWS").select(*row("product_reviews", missing, F.col("reviewerid"), F.col("asin")))
+            .unionByName(quarantined(spark, layout, "ASIN_DIM").select(*row("asin_dim", F.lit("no_category"), nobody, F.col("asin"))))
+            .unionByName(stage_rows(spark, layout, "products", "no_id").select(*row("prodmeta", F.lit("null_asin"), nobody, nobody))))
+
+
+def record_unloaded_rows(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Load everything and return every row that the loads left out because an id or category is missing."""
+    apply_runtime_conf(spark)
+    layout = Layout(root or scratch_dir(spark, "unloaded"))
+    ingest(spark, feed_dir, layout)
+    run_core(spark, layout)
+    return unloaded_rows(spark, layout)
 
 
 # -- core runs ---------------------------------------------------------------------
@@ -280,9 +307,10 @@ def run_core_target(spark: SparkSession, layout: Layout, table: str, until: dt.d
                                      current_snapshot(spark, layout, "CATEGORY_DIM"), keys,
                                      work_dir=f"{layout.core('product_reviews_candidates')}/run_id={run_id}", runs=runs)
     stop("before_write", table)
-    if table == "PRODUCT_REVIEWS":
-        (delta.where("reviewerid is null or asin is null")
-         .write.mode("overwrite").parquet(f"{layout.core('product_reviews_quarantine')}/run_id={run_id}"))
+    if table in ("PRODUCT_REVIEWS", "ASIN_DIM"):
+        left_out = (delta.where("reviewerid is null or asin is null") if table == "PRODUCT_REVIEWS"
+                    else without_category(delta, current_snapshot(spark, layout, "CATEGORY_DIM"), runs))
+        left_out.write.mode("overwrite").parquet(f"{layout.core(f'{table.lower()}_quarantine')}/run_id={run_id}")
     out.write.mode("overwrite").parquet(f"{layout.core(table.lower())}/run_id={run_id}")
     stop("before_commit", table)
     commit(spark, layout, table, run_id, new_mark)
@@ -574,6 +602,16 @@ def refresh_reviews_ratings_incremental(spark: SparkSession, feed_dir: str, root
 
 # -- reference SQL (DuckDB, over the landed feeds) -------------------------------------
 
+UNLOADED_ROWS_SQL = f"""
+WITH cat AS ({CATEGORY_DIM_SQL}),
+u AS (SELECT 'product_reviews' AS target, CASE WHEN reviewerid IS NULL THEN 'null_reviewer_id' ELSE 'null_asin' END AS reason,
+             reviewerid, asin, odsaddtd FROM ({STAGED_REVIEWS_SQL}) WHERE reviewerid IS NULL OR asin IS NULL
+      UNION ALL SELECT 'asin_dim', 'no_category', NULL, asin, odsaddtd FROM ({STAGED_PRODUCTS_SQL}) p
+      WHERE NOT EXISTS (SELECT 1 FROM cat WHERE category_nm = p.categories AND CAST(add_td AS DATE) <= CAST(p.odsaddtd AS DATE))
+      UNION ALL SELECT 'prodmeta', 'null_asin', NULL, NULL, timezone('UTC', delivered_at) FROM product_feed WHERE asin IS NULL)
+SELECT *, CAST(odsaddtd AS DATE) + INTERVAL 23 HOUR AS run_ts FROM u
+"""
+
 TABLE_COUNTS_SQL = f"""
 SELECT 'stage_reviews' AS table_nm, count(*) AS row_count FROM ({STAGED_REVIEWS_SQL})
 UNION ALL SELECT 'stage_products', count(*) FROM ({STAGED_PRODUCTS_SQL})

@@ -13,6 +13,7 @@ CASES = {
     "core_per_delivery": (deliveries.load_core_per_delivery, deliveries.CORE_PER_DELIVERY_SQL),
     "landed_bands": (deliveries.load_landed_bands, deliveries.LANDED_BANDS_SQL),
     "withdraw": (corrections.withdraw_deliveries, corrections.WITHDRAWN_FACT_SQL),
+    "ratings": (corrections.apply_review_corrections, corrections.CORRECTED_FACT_SQL),
     "rematch": (corrections.rematch_late_products, corrections.REMATCHED_FACT_SQL),
     "merge_categories": (corrections.merge_category_variants, corrections.MERGED_CATEGORIES_SQL),
 }
@@ -40,6 +41,17 @@ def test_withdrawal_brings_reviewers_and_report_in_line(spark, sf0001, tmp_path)
                 reports.REVIEWS_RATINGS_SQL.replace(facts.REVIEW_FACT_SQL, corrections.WITHDRAWN_FACT_SQL))
 
 
+def test_corrected_ratings_are_recorded_and_counted_in_the_report(spark, sf0001, tmp_path):
+    root = str(tmp_path / "w")
+    fact = corrections.apply_review_corrections(spark, sf0001, root=root)
+    layout = warehouse.Layout(root)
+    record = spark.read.parquet(layout.core("rating_revisions"))
+    assert record.count() == fact.agg({"revisions": "sum"}).first()[0] > 0
+    expected = fact.groupBy("review_dt", "review_vl").count()
+    report = warehouse.current_snapshot(spark, layout, "REVIEWS_RATINGS").select("review_date", "review_rating", "number_of_reviews")
+    assert rows_of(report.collect()) == rows_of(expected.collect())
+
+
 def test_withdrawn_reviews_can_be_delivered_again(spark, sf0001, tmp_path):
     """A key that was taken back is loaded anew when a later file brings it."""
     layout = corrections.loaded(spark, sf0001, str(tmp_path / "w"), "again")

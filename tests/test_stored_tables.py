@@ -39,7 +39,7 @@ def test_stored_table_follows_its_rules(spark, request, root, tables, name):
 
 def test_reviews_without_an_id_are_kept_apart(spark, sf0001, root):
     warehouse.store_review_fact(spark, sf0001, root)
-    left_out = warehouse.quarantined_reviews(spark, warehouse.Layout(root)).select(*staging.STAGED_REVIEW_COLUMNS)
+    left_out = warehouse.quarantined(spark, warehouse.Layout(root), "PRODUCT_REVIEWS").select(*staging.STAGED_REVIEW_COLUMNS)
     assert_same(left_out, sf0001, f"SELECT * FROM ({staging.STAGED_REVIEWS_SQL}) WHERE reviewerid IS NULL OR asin IS NULL")
     assert left_out.count() > 0
 
