@@ -8,20 +8,23 @@ Documents can be taken back: a line leaves its filter with its last reference.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import fields_of, map_texts, stored, utf8
 
 MIN_CHARS = 20
 MIN_DOCS = 3
-# Shards of the index. Each holds the filter of its lines, two bytes a line, so raise it with the corpus.
+# An index has at least SHARDS shards, and more as it grows: one for every LINES_PER_SHARD lines that it was given.
 SHARDS = 64
+LINES_PER_SHARD = 1_000_000
+# A whole table goes into the index in this many parts, so that the filters of the first spare the others exact counts.
+PARTS = 2
 SLOTS = 4
 
 
@@ -94,8 +97,12 @@ def line_key(line: bytes) -> bytes | None:
     return xxhash.xxh3_128_digest(line.lower())
 
 
-def shard_of(key: str = "key"):
-    return F.pmod(F.xxhash64(key), F.lit(SHARDS)).cast("int")
+def shard_of(shards: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
+
+
+def shards_for(lines: int) -> int:
+    return max(SHARDS, -(-lines // LINES_PER_SHARD))
 
 
 def references(docs: DataFrame) -> DataFrame:
@@ -111,21 +118,30 @@ def references(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class LineIndex:
-    """references (key, doc_id), counts (key, n_docs, keeper) and one filter for each shard."""
+    """references (key, doc_id), counts (key, n_docs, keeper), one filter for each shard, and the number of shards."""
 
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
+    shards: int
 
     @classmethod
     def empty(cls, spark) -> LineIndex:
         return cls(spark.createDataFrame([], "doc_id long, key binary"),
                    spark.createDataFrame([], "key binary, n_docs long, keeper long"),
-                   spark.createDataFrame([], "shard int, cells binary"))
+                   spark.createDataFrame([], "shard int, cells binary"), SHARDS)
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with more documents. Each row of docs counts as a document."""
-        new = stored(references(docs), "references")
+        return self.with_references(stored(references(docs), "references"))
+
+    def with_references(self, new: DataFrame) -> LineIndex:
+        """The index with the lines of more documents, as references() lists them."""
+        shards = shards_for(self.references.count() + new.count())
+        if self.is_empty():
+            self = replace(self, shards=shards)
+        elif shards > 2 * self.shards:
+            self = self.resharded(shards)
         batch = new.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
 
         def ask(lines: pa.Table, known: pa.Table) -> pa.Table:
@@ -146,7 +162,7 @@ class LineIndex:
             return pa.concat_tables([out, pa.table(row | {"shard": shard, "cells": pa.array(
                 [held.cells.tobytes() if held else None], pa.binary())})])
 
-        asked = stored(batch.withColumn("shard", shard_of()).groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        asked = stored(batch.withColumn("shard", shard_of(self.shards)).groupBy("shard").cogroup(self.filters.groupBy("shard"))
                        .applyInArrow(ask, "key binary, n_docs long, keeper long, seen boolean, shard int, cells binary"),
                        "asked")
         lines = asked.where("key is not null")
@@ -158,7 +174,7 @@ class LineIndex:
             merged = merged.unionByName(lines.where("not seen").select("key", "n_docs", "keeper"))
         filters = asked.where("shard is not null").select("shard", "cells")
         if self.is_empty():
-            return LineIndex(self.references.unionByName(new), merged, filters)
+            return replace(self, references=self.references.unionByName(new), counts=merged, filters=filters)
 
         def admit(missed: pa.Table, known: pa.Table) -> pa.Table:
             cells = known["cells"][0].as_py()
@@ -169,15 +185,20 @@ class LineIndex:
             return pa.table({"shard": known["shard"][:1], "cells": pa.array([cells], pa.binary())})
 
         # A new line that shares the mark of another looks known. It needs a mark of its own, to outlast the other.
-        missed = lines.where("seen").join(self.counts, "key", "left_anti").select("key", shard_of().alias("shard"))
+        missed = lines.where("seen").join(self.counts, "key", "left_anti").select("key", shard_of(self.shards).alias("shard"))
         filters = stored(missed.groupBy("shard").cogroup(filters.groupBy("shard"))
                          .applyInArrow(admit, "shard int, cells binary"), "filters")
-        index = LineIndex(self.references.unionByName(new), merged, filters.where("cells is not null"))
+        index = LineIndex(self.references.unionByName(new), merged, filters.where("cells is not null"), self.shards)
         return index.refilled(filters.where("cells is null").select("shard"))
 
     def is_empty(self) -> bool:
         return self.filters.isEmpty()
 
+    def resharded(self, shards: int) -> LineIndex:
+        """The same index dealt over another number of shards."""
+        bare = replace(self, filters=self.filters.limit(0), shards=shards)
+        return bare.refilled(self.counts.select(shard_of(shards).alias("shard")).distinct())
+
     def refilled(self, shards: DataFrame) -> LineIndex:
         """Build the filters of some shards anew, and larger, from the exact counts."""
         def build(lines: pa.Table) -> pa.Table:
@@ -186,9 +207,9 @@ class LineIndex:
                 [CuckooFilter.holding(keys).cells.tobytes()], pa.binary())})
 
         counts = stored(self.counts, "counts")
-        built = (counts.select("key", shard_of().alias("shard")).join(shards, "shard", "left_semi")
+        built = (counts.select("key", shard_of(self.shards).alias("shard")).join(shards, "shard", "left_semi")
                  .groupBy("shard").applyInArrow(build, "shard int, cells binary"))
-        return LineIndex(self.references, counts, stored(self.filters.unionByName(built), "filters"))
+        return replace(self, counts=counts, filters=stored(self.filters.unionByName(built), "filters"))
 
     def remove(self, doc_ids: DataFrame) -> LineIndex:
         """The index as if the documents in doc_ids had never been inserted."""
@@ -197,7 +218,7 @@ class LineIndex:
         touched = (left.join(gone, "key", "left_semi").groupBy("key")
                    .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")))
         counts = stored(self.counts.join(gone, "key", "left_anti").unionByName(touched), "counts")
-        dead = gone.join(touched, "key", "left_anti").withColumn("shard", shard_of())
+        dead = gone.join(touched, "key", "left_anti").withColumn("shard", shard_of(self.shards))
 
         def drop(lines: pa.Table, known: pa.Table) -> pa.Table:
             held = CuckooFilter(np.frombuffer(known["cells"][0].as_py(), np.uint16).copy())
@@ -206,7 +227,7 @@ class LineIndex:
             return pa.table({"shard": known["shard"][:1], "cells": pa.array([held.cells.tobytes()], pa.binary())})
 
         filters = dead.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(drop, "shard int, cells binary")
-        return LineIndex(left, counts, stored(filters, "filters"))
+        return LineIndex(left, counts, stored(filters, "filters"), self.shards)
 
     def repeats(self, min_docs: int = MIN_DOCS) -> DataFrame:
         """Per document, the keys of the lines that it loses, joined: all but the keeper lose a shared line."""
@@ -251,5 +272,9 @@ def without_repeats(docs: DataFrame, index: LineIndex) -> DataFrame:
 
 def deduplicated_lines(docs: DataFrame) -> DataFrame:
     """Drop lines that at least MIN_DOCS of these documents share from all but the largest doc_id."""
-    return without_repeats(docs, LineIndex.empty(docs.sparkSession).insert(docs))
+    lines = stored(references(docs), "references")
+    index = LineIndex.empty(docs.sparkSession)
+    for part in range(PARTS):
+        index = index.with_references(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == part))
+    return without_repeats(docs, replace(index, references=lines))
 

@@ -108,6 +108,16 @@ def test_shared_lines_stay_once_and_documents_can_be_taken_back(spark, docs, non
     assert line_dedup.deduplicated_lines(none).count() == 0
 
 
+def test_index_gets_more_shards_as_it_grows(spark, docs, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARDS", 1)
+    monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", 3)
+    index = line_dedup.LineIndex.empty(spark).insert(docs.where("doc_id = 1"))
+    grown = index.insert(docs.where("doc_id <> 1 or doc_id is null"))
+    assert grown.shards > 2 * index.shards
+    result = line_dedup.without_repeats(docs, grown).select("source.doc_id", "text").collect()
+    assert Counter(map(tuple, result)) == kept_lines(ROWS)
+
+
 def test_lines_that_share_a_mark_can_be_taken_back_alone(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARDS", 1)
     held = {}
