@@ -21,6 +21,7 @@ from starloom.operators.keys import dense_sequence, pick_greatest
 from starloom.plans.dimensions import (ASIN_DIM_SQL, CATEGORY_DIM_SQL, load_category_dim_batch,
                                        load_product_dim_batch, product_rank)
 from starloom.plans.facts import REVIEW_FACT_SQL, load_review_fact_batch
+from starloom.plans.runs import Runs
 from starloom.plans.staging import STAGED_PRODUCTS_SQL, stage_product_frame, stage_review_frame
 from starloom.sources.feeds import Feeds
 
@@ -93,33 +94,36 @@ BAND_SCHEMA = ("price_bucket_id int, price_bucket_nm string, category_id int, bu
                "add_td timestamp, modified_td timestamp")
 
 
-def merged_bands(dim: DataFrame, lines: DataFrame, categories: DataFrame, landed: dt.datetime) -> DataFrame:
-    """The band versions after one accepted file that landed at that moment.
+def merged_bands(dim: DataFrame, lines: DataFrame, categories: DataFrame, runs: Runs) -> DataFrame:
+    """The stored band versions after more accepted files, as if these were merged one by one as they landed.
 
-    The active version of every band in the file is closed the day before, and
-    one with the new bounds opened under the same id; new bands are numbered
-    after the largest id. All other versions stay as they are.
+    A file closes the active version of each of its bands the day before and
+    opens one with the new bounds under the same id. New bands are numbered
+    after the largest id, those of earlier files first. A file meets the
+    categories loaded before it. All other versions stay as they are.
     """
-    key, stamp = ["price_bucket_nm", "category_id"], F.lit(landed)
-    names = categories.select("category_id", trim_spaces("category_nm").alias("_name"))
-    new = (lines.join(names, trim_spaces("category") == F.col("_name"))
-           .select(trim_spaces("band").alias("price_bucket_nm"), "category_id",
-                   F.col("start_am").alias("bucket_floor_am"), F.col("end_am").alias("bucket_ceiling_am")))
-    closes = (F.col("active_in") == "Y") & F.col("_again").isNotNull()
-    after = dim.join(new.select(*key, F.lit(True).alias("_again")), key, "left").select(
-        "price_bucket_id", *key, "bucket_floor_am", "bucket_ceiling_am", "effective_start_dt",
-        F.when(closes, F.date_sub(utc_date(stamp), 1)).otherwise(F.col("effective_end_dt")).alias("effective_end_dt"),
-        F.when(closes, F.lit("N")).otherwise(F.col("active_in")).alias("active_in"), "add_td",
-        F.when(closes, stamp).otherwise(F.col("modified_td")).alias("modified_td"))
-    ids = dim.select(*key, "price_bucket_id").distinct()
+    key = ["price_bucket_nm", "category_id"]
+    names = categories.select("category_id", trim_spaces("category_nm").alias("_name"), runs.of("add_td").alias("_known"))
+    opened = (lines.join(names, (trim_spaces("category") == F.col("_name")) & (F.col("_known") < runs.of("delivered_at")))
+              .select(F.lit(None).cast("int").alias("price_bucket_id"), trim_spaces("band").alias("price_bucket_nm"), "category_id",
+                      F.col("start_am").alias("bucket_floor_am"), F.col("end_am").alias("bucket_ceiling_am"),
+                      utc_date("delivered_at").alias("effective_start_dt"), F.col("delivered_at").alias("add_td"),
+                      F.col("delivered_at").alias("modified_td"), "source_file"))
+    # Closed versions never change again, so only active ones meet the new files.
+    active = dim.where("active_in = 'Y'").drop("effective_end_dt", "active_in").withColumn("source_file", F.lit(None).cast("string"))
+    versions = (active.unionByName(opened)
+                .withColumn("_next", F.lead("add_td").over(Window.partitionBy(*key).orderBy("add_td", "source_file")))
+                .withColumn("price_bucket_id", F.max("price_bucket_id").over(Window.partitionBy(*key))))
     largest = dim.agg(F.coalesce(F.max("price_bucket_id"), F.lit(0))).first()[0]
-    fresh = dense_sequence(new.join(ids, key, "left_anti").withColumn("_file", F.lit(1)), "_file",
-                           [F.col(c) for c in key], "price_bucket_id", largest).drop("_file")
-    opened = new.join(ids, key).unionByName(fresh).select(
-        "price_bucket_id", *key, "bucket_floor_am", "bucket_ceiling_am", utc_date(stamp).alias("effective_start_dt"),
-        F.lit(OPEN_END_DATE).alias("effective_end_dt"), F.lit("Y").alias("active_in"), stamp.alias("add_td"),
-        stamp.alias("modified_td"))
-    return after.unionByName(opened)
+    fresh = versions.where("price_bucket_id is null").groupBy(*key).agg(F.min("add_td").alias("_first"))
+    ids = dense_sequence(fresh, "_first", [F.col(c) for c in key], "_id", largest).drop("_first")
+    closed = F.col("_next").isNotNull()
+    after = versions.join(ids, key, "left").select(
+        F.coalesce("price_bucket_id", "_id").alias("price_bucket_id"), *key, "bucket_floor_am",
+        "bucket_ceiling_am", "effective_start_dt",
+        F.when(closed, F.date_sub(utc_date("_next"), 1)).otherwise(F.lit(OPEN_END_DATE)).alias("effective_end_dt"),
+        F.when(closed, "N").otherwise("Y").alias("active_in"), "add_td", F.coalesce("_next", "modified_td").alias("modified_td"))
+    return dim.where("active_in = 'N'").unionByName(after)
 
 
 def _band_dim(spark: SparkSession, feed_dir: str):

@@ -38,7 +38,7 @@ def load_core_per_delivery(spark: SparkSession, feed_dir: str, root: str | None
 
 
 def load_landed_bands(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
-    """Merge delivered price-band files into the band dimension, one by one, and return it.
+    """Merge delivered price-band files into the band dimension and return it.
 
     A file with a damaged line or a repeated band is refused whole and reported
     with the reason. Bands belong to the categories of products that landed before.
@@ -52,7 +52,7 @@ def load_landed_bands(spark: SparkSession, feed_dir: str, root: str | None = Non
     report = (lines.groupBy("source_file", "delivered_at")
               .agg(F.count("*").alias("lines"), F.coalesce(reason("malformed"), reason("repeated_key")).alias("refused_for")))
     warehouse.merge_band_files(spark, layout, lines.where("outcome = 'staged'"), report, PER_DELIVERY)
-    return warehouse.band_table(spark, layout)
+    return warehouse.current_snapshot(spark, layout, "PRICE_BUCKET_DIM")
 
 
 # -- reference SQL (DuckDB, over the delivered lines) ------------------------------------

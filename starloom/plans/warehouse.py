@@ -29,7 +29,7 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -403,44 +403,37 @@ def store_ratings_report(spark: SparkSession, feed_dir: str, root: str | None =
     return report_reviews_ratings(spark, feed_dir) if stored is None else stored
 
 
-def band_table(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The stored price-band versions; the first call writes an empty table."""
-    if not committed_runs(spark, layout, "PRICE_BUCKET_DIM"):
-        empty = spark.createDataFrame([], BAND_SCHEMA)
-        empty.write.mode("overwrite").parquet(f"{layout.core('price_bucket_dim')}/run_id=b")
-        store_key_counter(empty, layout)
-        commit(spark, layout, "PRICE_BUCKET_DIM", "b", None)
-    return current_snapshot(spark, layout, "PRICE_BUCKET_DIM")
-
-
 def store_key_counter(bands: DataFrame, layout: Layout) -> None:
-    """Store the largest band id, after which new bands are numbered."""
-    (bands.agg(F.coalesce(F.max("price_bucket_id"), F.lit(0)).cast("int").alias("max_price_bucket_id"))
-     .write.mode("overwrite").parquet(layout.counter))
+    """Store the largest band id after each file that opened bands; new bands are numbered after the last."""
+    opened = bands.groupBy("add_td").agg(F.max("price_bucket_id").alias("largest"))
+    (opened.select("add_td", F.max("largest").over(Window.orderBy("add_td")).alias("max_price_bucket_id"))
+     .coalesce(1).write.mode("overwrite").parquet(layout.counter))
 
 
 def merge_band_files(spark: SparkSession, layout: Layout, lines: DataFrame, report: DataFrame, runs: Runs = DAILY) -> None:
-    """Merge price-band files into the stored versions, one after the other, in the order they landed.
+    """Merge the price-band files that landed after the load mark into the stored versions.
 
     lines holds the sound lines of accepted files, report a row for every file
-    with what was found in it. Files up to the load mark are merged already. A
-    refused file has no lines, so it changes nothing and uses up no id.
+    with what was found in it. A refused file has no lines, so it changes
+    nothing and uses up no id. One plan merges all files that are due, however
+    many a backfill has.
     """
     report.write.mode("overwrite").parquet(layout.core("price_band_files"))
-    bands, mark = band_table(spark, layout), mark_of(spark, layout, "PRICE_BUCKET_DIM")
-    files = lines.select("source_file", "delivered_at").distinct()
-    if mark is not None:
-        files = files.where(F.col("delivered_at") > F.lit(mark))
+    bands, mark = current_snapshot(spark, layout, "PRICE_BUCKET_DIM"), mark_of(spark, layout, "PRICE_BUCKET_DIM")
     categories = current_snapshot(spark, layout, "CATEGORY_DIM")
-    # One row for each file.
-    for file in files.orderBy("delivered_at", "source_file").collect() if categories is not None else []:
-        known = categories.where(runs.of("add_td") < runs.of(F.lit(file.delivered_at)))
-        merged = merged_bands(bands, lines.where(F.col("source_file") == file.source_file), known, file.delivered_at)
-        run_id = f"b{round(file.delivered_at.timestamp() * 1_000_000):018d}"
-        merged.write.mode("overwrite").parquet(f"{layout.core('price_bucket_dim')}/run_id={run_id}")
-        bands = spark.read.parquet(f"{layout.core('price_bucket_dim')}/run_id={run_id}")
-        store_key_counter(bands, layout)
-        commit(spark, layout, "PRICE_BUCKET_DIM", run_id, file.delivered_at)
+    if mark is not None:
+        lines = lines.where(F.col("delivered_at") > F.lit(mark))
+    newest = lines.agg(F.max("delivered_at")).first()[0] if categories is not None else None
+    if newest is None and bands is not None:
+        return
+    if bands is None:
+        bands = spark.createDataFrame([], BAND_SCHEMA)
+    merged = bands if newest is None else merged_bands(bands, lines, categories, runs)
+    run_id = "b" if newest is None else f"b{round(newest.timestamp() * 1_000_000):018d}"
+    path = f"{layout.core('price_bucket_dim')}/run_id={run_id}"
+    merged.write.mode("overwrite").parquet(path)
+    store_key_counter(spark.read.parquet(path), layout)
+    commit(spark, layout, "PRICE_BUCKET_DIM", run_id, newest)
 
 
 def load_bands(spark: SparkSession, feed_dir: str, layout: Layout) -> None:
@@ -455,15 +448,14 @@ def store_price_band_dim(spark: SparkSession, feed_dir: str, root: str | None =
     """Merge every band file into the stored price-band dimension and return it."""
     layout = with_core(spark, feed_dir, root, "bands", "CATEGORY_DIM")
     load_bands(spark, feed_dir, layout)
-    return band_table(spark, layout)
+    return current_snapshot(spark, layout, "PRICE_BUCKET_DIM")
 
 
 def store_band_key_counter(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Merge every band file and return the stored largest band id."""
     layout = with_core(spark, feed_dir, root, "counter", "CATEGORY_DIM")
     load_bands(spark, feed_dir, layout)
-    band_table(spark, layout)
-    return spark.read.parquet(layout.counter)
+    return spark.read.parquet(layout.counter).agg(F.coalesce(F.max("max_price_bucket_id"), F.lit(0)).alias("max_price_bucket_id"))
 
 
 def store_category_bands(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
@@ -478,7 +470,7 @@ def build_category_bands(spark: SparkSession, feed_dir: str, layout: Layout) ->
     if categories is None:
         categories, products = load_category_dim(spark, feed_dir), load_product_dim(spark, feed_dir)
     path = layout.core("category_price_bucket")
-    category_bands(categories, band_table(spark, layout), products).write.mode("overwrite").parquet(path)
+    category_bands(categories, current_snapshot(spark, layout, "PRICE_BUCKET_DIM"), products).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -510,7 +502,7 @@ def table_counts(spark: SparkSession, layout: Layout) -> DataFrame:
         "asin_dim": current_snapshot(spark, layout, "ASIN_DIM"),
         "reviewer_dim": current_snapshot(spark, layout, "REVIEWER_DIM"),
         "product_reviews": committed_fact(spark, layout),
-        "price_bucket_dim": band_table(spark, layout),
+        "price_bucket_dim": current_snapshot(spark, layout, "PRICE_BUCKET_DIM"),
         "date_dim": spark.read.parquet(layout.core("date_dim")),
         "reviews_ratings": current_snapshot(spark, layout, "REVIEWS_RATINGS"),
         "category_price_bucket": spark.read.parquet(layout.core("category_price_bucket")),

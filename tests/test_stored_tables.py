@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans import bands, facts, profiles, reports, staging, warehouse
+from starloom.sources.feeds import Feeds
 from tests.compare import assert_same, rows_of
 
 STORED = {
@@ -53,3 +55,20 @@ def test_a_file_sent_again_later_replaces_its_rows(spark, sf0001, root, tmp_path
          .write.parquet(f"{tmp_path}/later/{name}.parquet"))
     warehouse.ingest(spark, f"{tmp_path}/later", layout)
     assert rows_of(warehouse.staged(spark, layout, "reviews").drop("odsaddtd", "load_date").collect()) == before
+
+
+def test_band_files_may_be_merged_singly_or_together(spark, sf0001, tmp_path):
+    together = warehouse.store_price_band_dim(spark, sf0001, str(tmp_path / "together"))
+    layout = warehouse.with_core(spark, sf0001, str(tmp_path / "singly"), "bands", "CATEGORY_DIM")
+    feed = Feeds(spark, sf0001).bands
+    checks = bands.band_file_checks(feed)
+    accepted = bands.drop_inverted(feed).join(checks.where("accepted = 'Y'"), "source_file", "left_semi")
+    landed = sorted(r[0] for r in feed.select("delivered_at").distinct().collect())
+    assert len(landed) > 1
+    for moment in landed:
+        warehouse.merge_band_files(spark, layout, accepted.where(F.col("delivered_at") <= F.lit(moment)), checks)
+    singly = warehouse.current_snapshot(spark, layout, "PRICE_BUCKET_DIM")
+    assert rows_of(singly.collect()) == rows_of(together.collect())
+    # The counter holds the largest id after each file, and it never falls.
+    ids = [r[0] for r in spark.read.parquet(layout.counter).orderBy("add_td").select("max_price_bucket_id").collect()]
+    assert ids == sorted(ids) and ids[-1] == singly.agg(F.max("price_bucket_id")).first()[0]
