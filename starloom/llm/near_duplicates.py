@@ -6,6 +6,8 @@ next to each other in an order share its longest prefixes, however dense the
 region, so a large group of copies gives few candidates instead of all pairs.
 Confirmed neighbours form groups; then only those texts that share a prefix but
 are still in different groups are compared, so no link between them is lost.
+Where a prefix is crowded with such texts, as with pages made from one template,
+they are compared only if they also share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ PREFIX_BYTES = DEPTH * HASH_BYTES
 LEAST_AGREEMENT = 0.62
 # Texts of one prefix that are compared in one task.
 BLOCK = 2000
+# Places in which the shingles of crowded regions are counted: some 4 MB, however many texts there are.
+PLACES = 2**18
+# Stands for the tree where texts meet by a rare shingle instead of a prefix.
+BY_SHINGLE = -1
 BLOCK_KEY = ["tree", "prefix", "row_block", "ask_block"]
 # Similar texts of one asker that are listed as pairs; beyond it their whole block is compared in place.
 FEW = 20
@@ -190,7 +196,7 @@ def overlap(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
 
 
 def compare_block(table: pa.Table, percent: int | None = None) -> pa.Table:
-    """Compare askers with the other texts of one block, all of which share a prefix.
+    """Compare askers with the other texts of one block, all of which share a prefix or a rare shingle.
 
     Without percent, gives the pairs of similar signatures that lie in different
     groups, or, where an asker has many, the asker alone. With percent, the
@@ -209,7 +215,8 @@ def compare_block(table: pa.Table, percent: int | None = None) -> pa.Table:
         share = same.mean(axis=1)
         # A pair that shares prefixes in several trees belongs to the first, and to one of two askers.
         hit = np.flatnonzero((theirs != group[i]) & (share >= LEAST_AGREEMENT) & ((theirs == main) | (names < node[i])))
-        hit = hit[same[hit].reshape(len(hit), TREES, DEPTH).all(axis=2).argmax(axis=1) == tree]
+        if tree != BY_SHINGLE:
+            hit = hit[same[hit].reshape(len(hit), TREES, DEPTH).all(axis=2).argmax(axis=1) == tree]
         if percent:
             linked: set[int] = set()
             for j in hit[np.argsort(-share[hit])]:
@@ -225,20 +232,66 @@ def compare_block(table: pa.Table, percent: int | None = None) -> pa.Table:
                     | {c: pa.array([table[c][0].as_py()] * count, table[c].type) for c in BLOCK_KEY})
 
 
-def separated_links(alike: DataFrame, nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between texts that share a prefix but lie in different groups.
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each text: two texts that overlap by percent have one of them in common.
 
-    Two texts alone under a prefix are neighbours there, and so already in alike.
+    Such texts share at least percent of either's shingles. So in any order of
+    all shingles, the first one they share is among the rest of each text's, plus
+    one. Counts by place only make that order a good one. A shingle that is alone
+    in its place is in no other text. Returns (node, tree, prefix), as for trees.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PLACES, np.int64)
+        for batch in batches:
+            hashes = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            total += np.bincount((hashes % np.uint64(PLACES)).astype(np.int64), minlength=PLACES)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
+
+    counted = (sets.select("hashes").mapInArrow(count, "place long, n long")
+               .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(PLACES, np.int64)
+    counts[counted["place"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty(0, np.uint64)]
+            for packed in batch.column(1):
+                hashes = np.frombuffer(packed.as_buffer(), np.uint64)
+                n = counts[(hashes % np.uint64(PLACES)).astype(np.int64)]
+                first = np.lexsort((hashes, n))[:len(hashes) + percent * -len(hashes) // 100 + 1]
+                found.append(hashes[first[n[first] > 1]])
+            nodes = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(found).view(np.int64))], ["node", "shingle"])
+
+    return (sets.select("node", "hashes").mapInArrow(rarest, "node long, shingle long")
+            .select("node", F.lit(BY_SHINGLE).alias("tree"), F.col("shingle").cast("string").cast("binary").alias("prefix")))
+
+
+def regions(member: DataFrame) -> DataFrame:
+    """The members (node, tree, prefix, component) of prefixes that hold several groups, with their region's blocks.
+
+    Two texts alone under a tree's prefix are neighbours there, and so known already.
     """
-    member = (planted(nodes.join(groups, "node"))
-              .select("node", "tree", F.substring("place", 1, PREFIX_BYTES).alias("prefix")).join(groups, "node"))
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
     mixed = (member.groupBy("tree", "prefix", "component").agg(F.count("*").alias("n"))
              .groupBy("tree", "prefix").agg(F.count("*").alias("groups"), F.sum("n").alias("n"),
                                             F.max("n").alias("most"), F.max_by("component", "n").alias("main"))
-             .where("groups > 1 and n > 2").select("tree", "prefix", "main", blocks(F.col("n")).alias("rows"),
-                                         blocks(F.col("n") - F.col("most")).alias("askers")))
-    held = stored(member.join(mixed, ["tree", "prefix"]), "mixed")
+             .where((F.col("groups") > 1) & ((F.col("n") > 2) | (F.col("tree") == BY_SHINGLE)))
+             .select("tree", "prefix", "main", blocks(F.col("n")).alias("rows"), blocks(F.col("n") - F.col("most")).alias("askers")))
+    return stored(member.join(mixed, ["tree", "prefix"]), "mixed")
+
+
+def separated_links(alike: DataFrame, nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between texts that share a prefix but lie in different groups."""
+    member = (planted(nodes.join(groups, "node"))
+              .select("node", "tree", F.substring("place", 1, PREFIX_BYTES).alias("prefix")).join(groups, "node"))
+    held = regions(member)
+    # Comparing each with each is left to regions with few texts outside their largest group.
+    crowded = held.where("askers > 1").select("node").distinct()
+    if not crowded.isEmpty():
+        rare = stored(rare_shingles(sets.join(crowded, "node", "left_semi"), percent), "rare")
+        held = held.where("askers = 1").unionByName(regions(rare.join(groups, "node")))
     part = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = held.select("*", F.lit(False).alias("asks"), part("rows").alias("row_block"), each("askers").alias("ask_block"))

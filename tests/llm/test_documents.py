@@ -67,7 +67,10 @@ def test_near_duplicates_match_brute_force(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
-def test_dense_group_loses_no_link(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 5])
+def test_dense_group_loses_no_link(spark, monkeypatch, block):
+    # With small blocks the region counts as crowded, and texts meet by their rare shingles.
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = random.Random(4)
     base = [rng.choice(WORDS) for _ in range(120)]
     texts = [[rng.choice(WORDS) if rng.random() < 0.04 else w for w in base] for _ in range(150)]
