@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -45,3 +46,11 @@ def test_busy_reviewers_count_like_all_others(spark, busy):
         ranked = sorted((-n / len(readers[a] | readers[b]), -n, b) for n, b in common if n >= 2)[:3]
         expected += [(a, rank, b, -n, -share) for rank, (share, n, b) in enumerate(ranked, 1)]
     assert rows_of(related.related(facts, k=3, busy=busy).collect()) == rows_of(expected)
+
+
+def test_related_products_join_by_ids_not_by_sets(spark, capsys):
+    """Sets of busy reviewers grow with the data, and there are far more pairs than products."""
+    facts = spark.createDataFrame([("r1", "p1"), ("r1", "p2"), ("r2", "p1"), ("r2", "p2")], "reviewer_id string, asin_id string")
+    related.related(facts, busy=1).explain("extended")
+    plan = capsys.readouterr().out
+    assert "busy_set" in plan and not re.search(r"Join [^\n]*busy_set|array_intersect", plan)
