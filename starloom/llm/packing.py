@@ -14,21 +14,27 @@ import os
 import re
 import zlib
 from collections import Counter
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from starloom.llm.tables import map_texts, stored, utf8, worker_shared
 
 SEQUENCE_TOKENS = 4096
 CLASS_TOKENS = 16
 END_ID = 2
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
+# Texts up to this size are split into words together.
+GROUP_BYTES = 4_000_000
 WORD_END = "</w>"
 # Latin letters, then at most one run of punctuation: one or two word-end tokens, whatever their case.
-PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,;:!?]*)")
+PLAIN_WORD = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
 # Pieces of one class that are numbered together in one task.
 RANKED_TOGETHER = 5_000
 # The linear program ends once its solution is proven to be within this share of the best.
@@ -37,45 +43,72 @@ GAP = 0.002
 CALM = 0.8
 
 
-class WordIds(dict):
+class WordIds:
     """Packed ids of words between white space, as the tokenizers library encodes them.
 
     No token of the vocabulary spans white space, so a text's ids are its
-    words' ids one after the other. New words of plain letters are encoded
-    together in one call and told apart by their word-end tokens.
+    words' ids one after the other. The new words of many texts are learned at
+    once; those of plain letters are encoded in one call and told apart by
+    their word-end tokens. Words that haven't been used for a while are forgotten.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Plain letters and runs of punctuation need none of the vocabulary's other rules.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.normalizer = Lowercase()
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for t, i in vocabulary.items() if t.endswith(WORD_END)]] = True
+        self.known: dict[bytes, bytes] = {b"": b""}
+        self.earlier: dict[bytes, bytes] = {}
 
-    def learn(self, words: list[bytes]) -> None:
+    def unknown(self, words: set[bytes]) -> set[bytes]:
+        """The words that must be learned. Those used earlier are taken over."""
+        words = words.difference(self.known)
+        new = words.difference(self.earlier)
+        again = words - new
+        self.known.update(zip(again, map(self.earlier.__getitem__, again), strict=True))
+        return new
+
+    def learn(self, words: set[bytes]) -> None:
         """Encode words that aren't known yet."""
-        split = {w: m.groups() for w in words if (m := PLAIN_WORD.fullmatch(w.lower()))}
-        parts = [p for p in {p for pair in split.values() for p in pair if p} if p not in self]
-        if parts:
-            ids = np.array(self.tokenizer.encode(b" ".join(parts).decode(), add_special_tokens=False).ids, "<u4")
+        plain, cores, tails, others = [], [], [], []
+        for word in words:
+            if match := PLAIN_WORD.fullmatch(word):
+                core, tail = match.groups()
+                plain.append(word)
+                cores.append(core.lower())
+                tails.append(tail)
+            else:
+                others.append(word)
+        if parts := list(self.unknown({*cores, *tails})):
+            text = b" ".join(parts).decode()
+            ids = np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             packed, stops = ids.tobytes(), (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-            self.update((p, packed[i:j]) for p, i, j in zip(parts, [0, *stops], stops, strict=False))
-        self.update((w, self[core] + (self[tail] if tail else b"")) for w, (core, tail) in split.items())
-        if others := [w for w in words if w not in split]:
-            found = self.tokenizer.encode_batch([w.decode() for w in others], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found, strict=True))
-
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        if new := [w for w in set(words) if w not in self]:
-            if len(self) + len(new) > CACHED_WORDS:
-                self.clear()
-                new = list(set(words))
-            self.learn(new)
-        return b"".join(map(self.__getitem__, words))
+            self.known.update((p, packed[i:j]) for p, i, j in zip(parts, [0, *stops], stops, strict=False))
+        ids_of = self.known.__getitem__
+        self.known.update((w, ids_of(c) + ids_of(t)) for w, c, t in zip(plain, cores, tails, strict=True))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found, strict=True))
+
+    def encode_together(self, texts: list[bytes]) -> list[bytes]:
+        words = [t.split() for t in texts]
+        distinct = set().union(*words)
+        if len(self.known) + len(distinct) > CACHED_WORDS // 2:
+            self.earlier, self.known = self.known, {b"": b""}
+        self.learn(self.unknown(distinct))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The packed ids of each text. Only some megabytes of text are held as words at a time."""
+        group = [size // GROUP_BYTES for size in accumulate(map(len, texts))]
+        return [ids for _, some in groupby(zip(group, texts, strict=True), itemgetter(0))
+                for ids in self.encode_together([t for _, t in some])]
 
 
 def word_ids(path: str) -> WordIds:
@@ -168,7 +201,7 @@ def token_pieces(docs: DataFrame, vocabulary: str) -> DataFrame:
         end, step = np.array([END_ID], "<u4").tobytes(), 4 * SEQUENCE_TOKENS
 
         def work(texts: list) -> list:
-            coded = [words.encode(t or b"") + end for t in texts]
+            coded = [ids + end for ids in words.encode([t or b"" for t in texts])]
             return [[len(c) // 4 for c in coded],
                     [[zlib.crc32(c[i:i + step]) for i in range(0, len(c), step)] for c in coded]]
         return work

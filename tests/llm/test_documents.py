@@ -157,6 +157,26 @@ def test_tokens_and_packing_equal_the_tokenizer_library(docs, none):
     assert packing.pack(none, path).count() == 0
 
 
+def test_new_words_of_many_texts_are_learned_at_once(monkeypatch):
+    path = bpe.vocabulary_path()
+    rng = random.Random(8)
+    # Made-up words, some with symbols, other scripts, loose accents or special tokens.
+    ends = ["", "", ",", "...", "###", "'s", "'", "&&&.", "7", "-8", "<|endoftext|>", "<|ENDOFTEXT|>", "\u030c", "\u00a0x", "\u00d7", "\u0416"]
+    texts = ["", " ", *(" ".join("".join(rng.choices("aeiourstlnJÉßà", k=rng.randint(1, 9))) + rng.choice(ends)
+                               for _ in range(80)) for _ in range(60))]
+    words, calls = packing.WordIds(path), []
+    learn = words.learn
+    monkeypatch.setattr(words, "learn", lambda new: (calls.append(len(new)), learn(new)))
+    library = Tokenizer.from_file(path)
+    right = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    ids = lambda: [[*memoryview(c).cast("I")] for c in words.encode([t.encode() for t in texts])]
+    assert ids() == right and len(calls) == 1
+    # Little room: words are forgotten and learned again, text by text.
+    monkeypatch.setattr(packing, "CACHED_WORDS", 300)
+    monkeypatch.setattr(packing, "GROUP_BYTES", 500)
+    assert ids() == right and len(calls) > 20
+
+
 def test_unbroken_runs_are_encoded_in_windows():
     table, library = bpe.MergeTable(bpe.vocabulary_path()), Tokenizer.from_file(bpe.vocabulary_path())
     rng = random.Random(2)
