op10_nearest_vectors: compute the inner products of many queries at once

Symptom: Ranking took most of the CPU time: 23 of some 27 task seconds on 51,282 vectors, nearly all of it in Python.
Evidence: For each query, the vectors in its leaves (about 85% of a block) were copied before they were multiplied with that one query.
Fix: The products of 32 queries with a block of vectors come from one matrix product. A query then picks those in its leaves; the best are summed exactly as before, so ranks and scores stay the same.
Effect: at 0.6 GB of input CPU 227 -> 136 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9205 -> 2116 s, shuffle 25.48 -> 25.48 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 138 -> 94 s, peak JVM execution memory of a task 563 -> 563 MB; with hot keys, at 0.6 GB of input CPU 196 -> 157 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -28,6 +28,8 @@ OPENED = 1.5
 # Vectors and queries that meet in one task.
 BLOCK_ROWS = 16_000
 BLOCK_QUERIES = 2_000
+# Queries whose inner products with a block of vectors are computed at once, and held at a time.
+PRODUCT_QUERIES = 32
 
 
 def matrix(column: pa.Array, kind=np.float64) -> np.ndarray:
@@ -127,20 +129,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
         out: list[tuple] = []
         if mine.num_rows and asked.num_rows:
             held, ids = matrix(mine["vector"].combine_chunks()), mine["vec_id"].to_numpy()
-            leaves = matrix(mine["leaves"].combine_chunks(), np.int64)
+            leaves = np.ascontiguousarray(matrix(mine["leaves"].combine_chunks(), np.int64).T)
+            queries, query_vectors = asked["vec_id"].to_pylist(), matrix(asked["vector"].combine_chunks())
+            query_leaves = matrix(asked["leaves"].combine_chunks(), np.int64)
             chosen = np.zeros(TREES * 2**depth, bool)
-            for query, vector, opened_leaves in zip(asked["vec_id"].to_pylist(), matrix(asked["vector"].combine_chunks()),
-                                                    asked["leaves"].to_pylist(), strict=True):
+            for i, query in enumerate(queries):
+                if i % PRODUCT_QUERIES == 0:
+                    products = query_vectors[i:i + PRODUCT_QUERIES] @ held.T
                 chosen[:] = False
-                chosen[opened_leaves] = True
-                found = np.flatnonzero(chosen[leaves].any(axis=1) & (ids != query))
+                chosen[query_leaves[i]] = True
+                found = np.flatnonzero(chosen[leaves].any(axis=0) & (ids != query))
                 if not len(found):
                     continue
-                rough = held[found] @ vector
                 if len(found) > count:
+                    rough = products[i % PRODUCT_QUERIES, found]
                     found = found[rough >= np.partition(rough, -count)[-count] - 1e-9 * (1 + np.abs(rough).max())]
                 # Summed row by row, equal vectors get equal scores wherever they stand.
-                score = (held[found] * vector).sum(axis=1)
+                score = (held[found] * query_vectors[i]).sum(axis=1)
                 best = np.lexsort((ids[found], -score))[:count]
                 out += zip([query] * len(best), ids[found][best].tolist(), score[best].tolist(), strict=True)
         columns = zip(*out, strict=True) if out else ([], [], [])

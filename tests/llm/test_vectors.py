@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from starloom.llm import vector_search
 from starloom.llm.vector_search import nearest
 
 
@@ -24,3 +25,22 @@ def test_recall_and_ties(spark):
     assert hits / len(found) >= 0.9 and {r.query_id for r in found} == set(range(0, len(rows), 20))
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 0] == list(range(3000, 3020))
     assert nearest(table.where("false"), table).count() == 0
+
+
+def test_many_queries_are_ranked_exactly(spark, monkeypatch):
+    """A table of one leaf is searched whole, so every rank and score is that of brute force, however queries are grouped."""
+    monkeypatch.setattr(vector_search, "PRODUCT_QUERIES", 7)
+    drawn = np.random.default_rng(2).normal(size=(300, 8))
+    # Equal vectors, and an id that comes twice.
+    drawn[100:140] = drawn[0]
+    ids = [*range(299), 5]
+    rows = list(zip(ids, drawn.tolist(), strict=True))
+    table = spark.createDataFrame([*rows, (None, rows[0][1]), (400, None)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score)
+             for r in nearest(table, table.where("vec_id between 10 and 60"), 20).collect()}
+    expected = {}
+    for query in range(10, 61):
+        scores = (drawn * drawn[query]).sum(axis=1)
+        best = sorted((-s, i) for i, s in zip(ids, scores.tolist(), strict=True) if i != query)[:20]
+        expected |= {(query, rank): (i, -s) for rank, (s, i) in enumerate(best, 1)}
+    assert found == expected
